@@ -121,5 +121,6 @@ def records_of(value: Column, kind: Column, members: Column) -> Column:
 
 
 def is_object(element: Column) -> Column:
-    """True when a variant element is a JSON object."""
-    return F.coalesce(F.schema_of_variant(element).startswith("OBJECT"), F.lit(False))
+    """True when a variant element is a JSON object: only an object casts to a struct.
+    Much cheaper than ``schema_of_variant``, which walks the whole value."""
+    return F.try_variant_get(element, "$", "struct<_:variant>").isNotNull()

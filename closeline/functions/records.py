@@ -7,16 +7,14 @@ the normalizer has no date, while the profile still converts the value of ``date
 that key is present and not null, so ``"date": 0`` dates a file at 1970-01-01 but
 never yields a bar.
 
-Rules read a record through :class:`RecordFields`, which hands out each key's variant
-and JSON text. Over a DataFrame, :func:`stage_fields` computes both once per key as
-columns, which keeps generated code small; inside higher-order functions,
-:func:`inline_fields` builds them from the lambda variable.
+:func:`stage_record` computes, as columns and in order, each key's variant, its JSON
+text, its truthiness, and then the chosen date and close values. The rules only
+combine those columns, so generated code stays small and every value is computed once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,112 +31,141 @@ from closeline.functions.values import (
 
 # Keys that may hold a record's date, in the order they are consulted.
 DATE_KEYS = ["tradeDate", "d", "date"]
+# Keys that hold the close: close itself and its fallback v.
+CLOSE_KEYS = ["close", "v"]
 # Every key a bar reads: dates, the close and its fallback v, prices and volumes.
-RECORD_KEYS = DATE_KEYS + ["close", "v", "open", "high", "low", "turnover", "shareVolume", "tradeVolume"]
+RECORD_KEYS = DATE_KEYS + CLOSE_KEYS + ["open", "high", "low", "turnover", "shareVolume", "tradeVolume"]
+# Keys whose truthiness decides something.
+_TRUTHY_KEYS = DATE_KEYS + ["v"]
+
+
+def _col(name: str) -> Column:
+    return F.col(f"_rec_{name}")
+
+
+def _name(name: str) -> str:
+    return f"_rec_{name}"
 
 
 @dataclass(frozen=True)
-class RecordFields:
-    """A record's keys as (variant, JSON text) column pairs."""
+class StagedRecord:
+    """Accessors for the helper columns :func:`stage_record` adds."""
 
-    value: Callable[[str], Column]
-    text: Callable[[str], Column]
+    keys: tuple[str, ...]
 
+    def value(self, key: str) -> Column:
+        return _col(f"value_{key}")
 
-def inline_fields(record: Column) -> RecordFields:
-    """Fields read straight from a record expression (for use inside lambdas)."""
-    return RecordFields(lambda k: field(record, k), lambda k: F.to_json(field(record, k)))
+    def text(self, key: str) -> Column:
+        return _col(f"text_{key}")
 
+    @property
+    def date_key(self) -> Column:
+        return _col("date_key")
 
-def _value_column(key: str) -> str:
-    return f"_value_{key}"
+    @property
+    def date_value(self) -> Column:
+        return _col("date_value")
 
+    @property
+    def date_text(self) -> Column:
+        return _col("date_text")
 
-def _text_column(key: str) -> str:
-    return f"_text_{key}"
+    @property
+    def profile_value(self) -> Column:
+        return _col("profile_value")
 
+    @property
+    def profile_text(self) -> Column:
+        return _col("profile_text")
 
-def stage_fields(df: DataFrame, record: str = "element", keys: list[str] = RECORD_KEYS) -> tuple[DataFrame, RecordFields]:
-    """Add each key's variant and JSON text as columns, and fields reading them."""
-    with_values = df.select("*", *[field(F.col(record), k).alias(_value_column(k)) for k in keys])
-    with_texts = with_values.select(
-        "*", *[F.to_json(F.col(_value_column(k))).alias(_text_column(k)) for k in keys]
-    )
-    fields = RecordFields(lambda k: F.col(_value_column(k)), lambda k: F.col(_text_column(k)))
-    return with_texts, fields
+    @property
+    def close_value(self) -> Column:
+        return _col("close_value")
 
+    @property
+    def close_text(self) -> Column:
+        return _col("close_text")
 
-def staged_columns(keys: list[str] = RECORD_KEYS) -> list[str]:
-    """Names of the helper columns :func:`stage_fields` adds."""
-    return [_value_column(k) for k in keys] + [_text_column(k) for k in keys]
+    def helper_columns(self, df: DataFrame) -> list[str]:
+        return [c for c in df.columns if c.startswith("_rec_")]
 
 
-def date_choice(fields: RecordFields) -> tuple[Column, Column, Column]:
-    """(key, value, text) of the first date key whose value is truthy; nulls if none."""
-    key = F.lit(None).cast("string")
-    value = F.lit(None).cast("variant")
-    text = F.lit(None).cast("string")
-    for name in reversed(DATE_KEYS):
-        truthy = is_truthy(fields.value(name), fields.text(name))
-        key = F.when(truthy, F.lit(name)).otherwise(key)
-        value = F.when(truthy, fields.value(name)).otherwise(value)
-        text = F.when(truthy, fields.text(name)).otherwise(text)
-    return key, value, text
+def _first(choices: list[tuple[Column, Column]]) -> Column:
+    out = F.lit(None)
+    for test, value in reversed(choices):
+        out = F.when(test, value).otherwise(out)
+    return out
 
 
-def normalizer_date(fields: RecordFields, offset_minutes: int = 0) -> Column:
+def stage_record(df: DataFrame, record: str = "element", keys: list[str] = RECORD_KEYS) -> tuple[DataFrame, StagedRecord]:
+    """Add the helper columns a record's rules read, computed once each."""
+    staged = StagedRecord(tuple(keys))
+    df = df.select("*", *[field(F.col(record), k).alias(_name(f"value_{k}")) for k in keys])
+    df = df.select("*", *[F.to_json(staged.value(k)).alias(_name(f"text_{k}")) for k in keys])
+    truthy_keys = [k for k in _TRUTHY_KEYS if k in keys]
+    df = df.select(
+        "*",
+        *[is_truthy(staged.value(k), staged.text(k)).alias(_name(f"truthy_{k}")) for k in truthy_keys],
+    )
+    extra = []
+    if all(k in keys for k in DATE_KEYS):
+        chosen = [(_col(f"truthy_{k}"), k) for k in DATE_KEYS]
+        extra += [
+            _first([(t, F.lit(k)) for t, k in chosen]).cast("string").alias(_name("date_key")),
+            _first([(t, staged.value(k)) for t, k in chosen]).cast("variant").alias(_name("date_value")),
+            _first([(t, staged.text(k)) for t, k in chosen]).cast("string").alias(_name("date_text")),
+        ]
+        fallback = is_present(staged.value("date"))
+        profile = chosen[:2] + [(fallback, "date")]
+        extra += [
+            _first([(t, staged.value(k)) for t, k in profile]).cast("variant").alias(_name("profile_value")),
+            _first([(t, staged.text(k)) for t, k in profile]).cast("string").alias(_name("profile_text")),
+        ]
+    if all(k in keys for k in CLOSE_KEYS):
+        use_close = is_present(staged.value("close"))
+        use_v = _col("truthy_v")
+        extra += [
+            _first([(use_close, staged.value("close")), (use_v, staged.value("v"))]).cast("variant").alias(_name("close_value")),
+            _first([(use_close, staged.text("close")), (use_v, staged.text("v"))]).cast("string").alias(_name("close_text")),
+        ]
+    if extra:
+        df = df.select("*", *extra)
+    return df, staged
+
+
+def normalizer_date(staged: StagedRecord, offset_minutes: int = 0) -> Column:
     """Trade date as the normalizer reads it: the chosen date value converted."""
-    _, value, text = date_choice(fields)
-    return millis_to_date(epoch_millis(value, text), offset_minutes)
+    return millis_to_date(epoch_millis(staged.date_value, staged.date_text), offset_minutes)
 
 
-def profile_date(fields: RecordFields, offset_minutes: int = 0) -> Column:
+def profile_date(staged: StagedRecord, offset_minutes: int = 0) -> Column:
     """Date as the profile reads it: the chosen value converted, or, when no key is
     truthy, the value of ``date`` if present and not null."""
-    key, value, text = date_choice(fields)
-    fallback, fallback_text = fields.value("date"), fields.text("date")
-    millis = F.when(key.isNotNull(), epoch_millis(value, text)).when(
-        is_present(fallback), epoch_millis(fallback, fallback_text)
-    )
-    return millis_to_date(millis, offset_minutes)
-
-
-def raw_close(fields: RecordFields) -> tuple[Column, Column]:
-    """(variant, text) of the close as the normalizer takes it, before coercion:
-    ``close`` when present and not null, whatever its type; otherwise a truthy ``v``."""
-    close, close_text = fields.value("close"), fields.text("close")
-    v, v_text = fields.value("v"), fields.text("v")
-    use_close = is_present(close)
-    use_v = ~use_close & is_truthy(v, v_text)
-    value = F.when(use_close, close).when(use_v, v)
-    text = F.when(use_close, close_text).when(use_v, v_text)
-    return value, text
+    return millis_to_date(epoch_millis(staged.profile_value, staged.profile_text), offset_minutes)
 
 
-def bar_fields(fields: RecordFields, offset_minutes: int = 0) -> dict[str, Column]:
-    """The typed bar fields of a record (without ticker), plus has_date and has_close.
+def bar_fields(staged: StagedRecord, offset_minutes: int = 0) -> dict[str, Column]:
+    """The typed bar fields of a record (without ticker), plus has_close.
 
-    has_close is judged on :func:`raw_close` before coercion, so a close of "n/a"
-    counts as present while its close column is null.
+    has_close is judged on the close before coercion, so a close of "n/a" counts as
+    present while its close column is null. has_date is trade_date being non-null.
     """
-    close_value, close_text = raw_close(fields)
-    trade_date = normalizer_date(fields, offset_minutes)
 
     def number(key: str) -> Column:
-        return to_double(fields.value(key), fields.text(key))
+        return to_double(staged.value(key), staged.text(key))
 
     def count(key: str) -> Column:
-        return to_volume(fields.value(key), fields.text(key))
+        return to_volume(staged.value(key), staged.text(key))
 
     return {
-        "trade_date": trade_date,
+        "trade_date": normalizer_date(staged, offset_minutes),
         "open": number("open"),
         "high": number("high"),
         "low": number("low"),
-        "close": to_double(close_value, close_text),
+        "close": to_double(staged.close_value, staged.close_text),
         "turnover": number("turnover"),
         "share_volume": count("shareVolume"),
         "trade_volume": count("tradeVolume"),
-        "has_date": trade_date.isNotNull(),
-        "has_close": close_value.isNotNull(),
+        "has_close": staged.close_value.isNotNull(),
     }

@@ -1,10 +1,9 @@
 """Profile raw payload files: which files the ingest considers, how each decodes and
 parses, where its record list is, its status, and the manifest row that sums it up.
 
-Every operator here is row-local: one payload row in, one row out, no shuffle. Parsing
-runs once per file inside a projection; the manifest's record count and date range
-come from higher-order functions over the parsed list, so records are never exploded
-or grouped to profile a file.
+Parsing runs once per file inside a projection. The manifest's date range comes from the
+exploded records, aggregated back per file with a map-side partial aggregation, so the
+only exchange carries about one row per file.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from closeline.functions.json import (
     records_of,
     unwrap,
 )
-from closeline.functions.records import inline_fields, profile_date
+from closeline.functions.records import DATE_KEYS, profile_date, stage_record
 from closeline.functions.text import decode_payload, file_name, is_payload_name, ticker_from_path
 from closeline.operators.staging import fence
 from closeline.schemas import MANIFEST_COLUMNS
@@ -115,29 +114,36 @@ def classify(
     )
 
 
-def profile_dates(records: Column, offset_minutes: int = 0) -> Column:
-    """Profile dates of the object elements of a record list (nulls kept)."""
-    return F.transform(
-        F.filter(records, is_object), lambda e: profile_date(inline_fields(e), offset_minutes)
-    )
-
+def date_coverage(parsed: DataFrame, offset_minutes: int = 0, *carry: str) -> DataFrame:
+    """Per file: ``dated_records``, ``start_date`` and ``end_date`` over the profile dates
+    of its object records, plus the ``carry`` columns of the file.
 
-def with_date_coverage(parsed: DataFrame, offset_minutes: int = 0) -> DataFrame:
-    """Adds ``dated_records``, ``start_date`` and ``end_date`` for has_data files."""
-    has_data = F.col("status") == "has_data"
-    df = parsed.withColumn(
-        "profile_dates", F.when(has_data, profile_dates(F.col("records"), offset_minutes))
+    Records are exploded (one row per element, a single null row for a file without a
+    list) and aggregated back by relative_path. The aggregation is partial on the map
+    side, where a file's records sit in one task, so the exchange carries about one row
+    per file; the date rule itself runs in generated code over staged key columns.
+    """
+    listed = F.when(F.col("status") == "has_data", F.col("records"))
+    exploded = parsed.select(
+        "relative_path", *carry, F.explode_outer(listed).alias("element")
     )
-    dates = F.col("profile_dates")
-    return (
-        df.withColumn("dated_records", F.size(F.filter(dates, lambda d: d.isNotNull())).cast("bigint"))
-        .withColumn("start_date", F.array_min(dates))
-        .withColumn("end_date", F.array_max(dates))
+    df, staged = stage_record(exploded, "element", DATE_KEYS)
+    dated = df.select(
+        "relative_path",
+        *carry,
+        F.when(is_object(F.col("element")), profile_date(staged, offset_minutes)).alias("_date"),
+    )
+    return dated.groupBy("relative_path").agg(
+        *[F.max(c).alias(c) for c in carry],
+        F.count("_date").cast("bigint").alias("dated_records"),
+        F.min("_date").alias("start_date"),
+        F.max("_date").alias("end_date"),
     )
 
 
 def build_manifest(payloads: DataFrame, offset_minutes: int = 0) -> DataFrame:
     """One manifest row per scanned file: ticker, path, status, record count, first and
     last record date, and size. Row-local; each row depends only on its own file."""
-    parsed = with_date_coverage(parse_payloads(scan_payloads(payloads)), offset_minutes)
-    return parsed.select(*MANIFEST_COLUMNS)
+    parsed = parse_payloads(scan_payloads(payloads))
+    carried = ["ticker", "status", "rows", "filesize_bytes"]
+    return date_coverage(parsed, offset_minutes, *carried).select(*MANIFEST_COLUMNS)

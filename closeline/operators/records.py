@@ -3,7 +3,7 @@
 ``posexplode`` keeps each element's 0-based position in the list as stored, so a
 newest-first file has its newest record at position 0. Non-object elements take up
 positions but yield no row. Every step is a narrow projection or filter; each record
-key is read once into a column (:func:`closeline.functions.records.stage_fields`).
+key is read once into a column (:func:`closeline.functions.records.stage_record`).
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from closeline.functions.json import is_object
 from closeline.functions.records import (
+    CLOSE_KEYS,
     DATE_KEYS,
     bar_fields,
-    date_choice,
     normalizer_date,
     profile_date,
-    raw_close,
-    stage_fields,
+    stage_record,
 )
 from closeline.functions.values import to_double
 from closeline.operators.staging import fence
@@ -47,37 +46,40 @@ def records_as_json(records: DataFrame) -> DataFrame:
 
 def resolve_date_keys(records: DataFrame) -> DataFrame:
     """Which date key each record's trade date is read from, and its value as JSON."""
-    staged, fields = stage_fields(records, keys=DATE_KEYS)
-    key, _, text = date_choice(fields)
-    return staged.select("relative_path", "position", key.alias("date_key"), text.alias("date_value"))
+    df, staged = stage_record(records, keys=DATE_KEYS)
+    return df.select(
+        "relative_path", "position", staged.date_key.alias("date_key"), staged.date_text.alias("date_value")
+    )
 
 
 def record_trade_dates(records: DataFrame, offset_minutes: int = 0) -> DataFrame:
     """Each record's date under the normalizer's rule and under the profile's rule."""
-    staged, fields = stage_fields(records, keys=DATE_KEYS)
-    return staged.select(
+    df, staged = stage_record(records, keys=DATE_KEYS)
+    return df.select(
         "relative_path",
         "position",
-        normalizer_date(fields, offset_minutes).alias("normalizer_date"),
-        profile_date(fields, offset_minutes).alias("profile_date"),
+        normalizer_date(staged, offset_minutes).alias("normalizer_date"),
+        profile_date(staged, offset_minutes).alias("profile_date"),
     )
 
 
 def resolve_closes(records: DataFrame) -> DataFrame:
     """Each record's close before coercion (as JSON text) and after."""
-    staged, fields = stage_fields(records, keys=["close", "v"])
-    value, text = raw_close(fields)
-    return staged.select(
-        "relative_path", "position", text.alias("raw_close"), to_double(value, text).alias("close")
+    df, staged = stage_record(records, keys=CLOSE_KEYS)
+    return df.select(
+        "relative_path",
+        "position",
+        staged.close_text.alias("raw_close"),
+        to_double(staged.close_value, staged.close_text).alias("close"),
     )
 
 
 def project_bars(records: DataFrame, offset_minutes: int = 0, *keep: str) -> DataFrame:
     """Canonical bar fields of every object record, before any row is dropped, plus the
     two tests (has_date, has_close) that decide dropping."""
-    staged, fields = stage_fields(records)
-    values = bar_fields(fields, offset_minutes)
-    projected = staged.select(
+    df, staged = stage_record(records)
+    values = bar_fields(staged, offset_minutes)
+    projected = df.select(
         "relative_path",
         "position",
         "ticker",

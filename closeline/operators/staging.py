@@ -16,3 +16,16 @@ from pyspark.sql import functions as F
 def fence(df: DataFrame) -> DataFrame:
     """The same rows and columns, computed once before any later filter."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread(df: DataFrame, key: str = "relative_path") -> DataFrame:
+    """Hash-partition ``df`` on ``key`` over the session's default parallelism when its
+    scan yields fewer partitions than that (a few large row groups).
+
+    A large table already scans into many partitions and is returned unchanged, so the
+    extra exchange only happens where it is cheap.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -131,7 +131,7 @@ def classify_payload(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per has_data file: dated object records and their first and last profile date."""
-    covered = prof.with_date_coverage(_parsed(spark, folder))
+    covered = prof.date_coverage(_parsed(spark, folder), 0, "status")
     return covered.where(F.col("status") == "has_data").select(
         "relative_path", "dated_records", "start_date", "end_date"
     )
@@ -139,9 +139,9 @@ def file_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of the raw files, written as one CSV and returned as built."""
-    manifest = prof.build_manifest(_payloads(spark, folder))
-    sinks.write_manifest(manifest, f"{run_dir(spark, 'profile_payloads')}/manifest.csv")
-    return manifest
+    path = f"{run_dir(spark, 'profile_payloads')}/manifest.csv"
+    sinks.write_manifest(prof.build_manifest(_payloads(spark, folder)), path)
+    return sinks.read_manifest_csv(spark, path)
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,9 +204,9 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Typed bars of every usable file, written as one CSV folder per ticker."""
-    bars = _bars(spark, folder)
-    sinks.write_bars(bars, f"{run_dir(spark, 'normalize_payloads')}/normalized")
-    return bars
+    out = f"{run_dir(spark, 'normalize_payloads')}/normalized"
+    sinks.write_bars(_bars(spark, folder), out)
+    return sinks.read_bars(spark, out)
 
 
 def normalize_local_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,9 +217,9 @@ def normalize_local_dates(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_from_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Bars of the files the given manifest marks has_data, named as the manifest says."""
     manifest = _typed_manifest(spark, folder)
-    bars = norm.normalize_from_manifest(_payloads(spark, folder), manifest)
-    sinks.write_bars(bars, f"{run_dir(spark, 'normalize_from_manifest')}/normalized")
-    return bars
+    out = f"{run_dir(spark, 'normalize_from_manifest')}/normalized"
+    sinks.write_bars(norm.normalize_from_manifest(_payloads(spark, folder), manifest), out)
+    return sinks.read_bars(spark, out)
 
 
 def usable_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,16 +306,16 @@ def selection_rule_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_universe(spark: SparkSession, folder: str) -> DataFrame:
     """The universe (100 rows, start by 2018-01-01), written as one ordered CSV."""
-    universe = _universe(spark, folder)
-    sinks.write_universe(universe, f"{run_dir(spark, 'select_universe')}/tickers_used.csv")
-    return universe
+    path = f"{run_dir(spark, 'select_universe')}/tickers_used.csv"
+    sinks.write_universe(_universe(spark, folder), path)
+    return sinks.read_universe_csv(spark, path)
 
 
 def select_universe_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """The universe under the selection step's defaults (at least 50 records)."""
-    universe = sel.select_universe(_typed_manifest(spark, folder))
-    sinks.write_universe(universe, f"{run_dir(spark, 'select_universe_defaults')}/tickers_used.csv")
-    return universe
+    path = f"{run_dir(spark, 'select_universe_defaults')}/tickers_used.csv"
+    sinks.write_universe(sel.select_universe(_typed_manifest(spark, folder)), path)
+    return sinks.read_universe_csv(spark, path)
 
 
 def select_universe_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,8 +323,9 @@ def select_universe_span(spark: SparkSession, folder: str) -> DataFrame:
     universe = sel.select_universe(
         _typed_manifest(spark, folder), sel.USAGE_MIN_ROWS, sel.USAGE_LATEST_START, 365
     )
-    sinks.write_universe(universe, f"{run_dir(spark, 'select_universe_span')}/tickers_used.csv")
-    return universe
+    path = f"{run_dir(spark, 'select_universe_span')}/tickers_used.csv"
+    sinks.write_universe(universe, path)
+    return sinks.read_universe_csv(spark, path)
 
 
 def universe_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,17 +362,16 @@ def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Bars of every included ticker, written as one ordered Parquet table."""
-    panel = _panel(spark, folder)
-    pan.require_rows(panel, "panel")
-    sinks.write_panel(panel, f"{run_dir(spark, 'assemble_panel')}/prices_long.parquet")
-    return panel
+    path = f"{run_dir(spark, 'assemble_panel')}/prices_long.parquet"
+    sinks.write_panel(_panel(spark, folder), path)
+    return pan.require_rows(spark.read.parquet(path), "panel")
 
 
 def compute_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Simple and log returns added to every panel row, written as Parquet."""
-    returns = _returns(spark, folder)
-    sinks.write_returns(returns, f"{run_dir(spark, 'compute_returns')}/prices_with_returns.parquet")
-    return returns
+    path = f"{run_dir(spark, 'compute_returns')}/prices_with_returns.parquet"
+    sinks.write_returns(_returns(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def previous_close(spark: SparkSession, folder: str) -> DataFrame:

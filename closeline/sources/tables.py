@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closeline.operators.staging import spread
 from closeline.schemas import MANIFEST_TEXT, PAYLOADS, QUOTE_LINES
 
 
@@ -26,8 +27,11 @@ def _typed(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw files as rows: relative_path, modified_at, filesize_bytes, content."""
-    return _typed(read_table(spark, folder, "payloads"), PAYLOADS)
+    """Raw files as rows: relative_path, modified_at, filesize_bytes, content.
+
+    Parsing a file is the costly step, so a table that scans into fewer partitions than
+    there are cores is spread over them by path first."""
+    return spread(_typed(read_table(spark, folder, "payloads"), PAYLOADS))
 
 
 def read_manifest_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from closeline.operators.joins import checked_side
 from closeline.operators.normalize import bars_from_files
-from closeline.operators.profile import parse_payloads, scan_payloads, with_date_coverage
+from closeline.operators.staging import spread
+from closeline.operators.profile import date_coverage, parse_payloads, scan_payloads
 from closeline.schemas import BAR_COLUMNS, MANIFEST, MANIFEST_COLUMNS, PAYLOADS
 from closeline.session import configure
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -61,9 +62,11 @@ def ingest_batch_writer(out_root: str, offset_minutes: int = 0):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
-        payloads = batch.persist()
+        payloads = spread(batch).persist()
         try:
-            profiled = with_date_coverage(parse_payloads(scan_payloads(payloads)), offset_minutes)
+            parsed = parse_payloads(scan_payloads(payloads))
+            carried = ["ticker", "status", "rows", "filesize_bytes", "modified_at"]
+            profiled = date_coverage(parsed, offset_minutes, *carried)
             manifest = profiled.select(*MANIFEST_COLUMNS, "modified_at")
             manifest.write.mode("overwrite").parquet(f"{out_root}/manifest/batch_id={batch_id}")
             logged = batch.sparkSession.read.parquet(f"{out_root}/manifest/batch_id={batch_id}")
