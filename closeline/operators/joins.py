@@ -9,10 +9,11 @@ shuffle join beyond the bound.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeline.session import ensure_checkpoint_dir
+
 # Largest file- or ticker-level side broadcast to every executor. At about 100 bytes a
 # row this stays near 50 MB.
 MAX_BROADCAST_ROWS = 500_000
@@ -24,12 +25,15 @@ def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool
 
 
 def checked_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``small`` and return it broadcast-hinted when it fits, else as is.
+    """Materialise ``small`` and return it broadcast-hinted when it fits, else as is.
 
-    Persisting keeps the count and the join from computing the side twice; lost blocks
-    are recomputed from lineage, so an executor loss costs time, not results.
+    The side is checkpointed (eagerly, into the shared checkpoint folder) so the size
+    check and the join read the same rows without computing the side twice, and a lost
+    executor never forces its recomputation. Each call writes a new checkpoint, so a
+    later run over changed inputs never sees an earlier run's rows.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(small.sparkSession)
+    kept = small.checkpoint(eager=True)
     if fits_broadcast(kept, max_rows):
         return F.broadcast(kept), True
     return kept, False

@@ -51,10 +51,21 @@ def shared_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="closeline-")
     spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(os.path.join(local, "rdd"))
+    sc.setCheckpointDir(os.path.join(local, "checkpoints"))
     return local
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder, set below :func:`shared_dir` if unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_dir(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below :func:`shared_dir` for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
