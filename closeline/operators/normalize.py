@@ -48,14 +48,15 @@ def bars_from_files(
     """Bars of the given files, keeping relative_path.
 
     ``files`` holds (relative_path, ticker) of the files to normalize; its ticker names
-    the bars. ``payloads`` must hold relative_path and content.
+    the bars. ``payloads`` must hold relative_path, filesize_bytes and content. The files
+    are taken as named, whatever their extension: the caller decides which to read.
     """
     side, broadcast = checked_side(files.select("relative_path", "ticker"), max_broadcast_rows)
     if broadcast:
-        chosen = scan_payloads(payloads).drop("ticker").join(side, "relative_path")
+        chosen = payloads.drop("ticker").join(side, "relative_path")
         records = explode_records(parse_payloads(chosen))
         return kept_bars(project_bars(records, offset_minutes))
-    unnamed = scan_payloads(payloads).withColumn("ticker", F.lit(None).cast("string"))
+    unnamed = payloads.withColumn("ticker", F.lit(None).cast("string"))
     records = explode_records(parse_payloads(unnamed))
     projected = kept_bars(project_bars(records, offset_minutes)).drop("ticker")
     return projected.join(side, "relative_path")
@@ -124,7 +125,7 @@ def unmatched_manifest_lines(payloads: DataFrame, manifest: DataFrame) -> DataFr
     """has_data manifest lines whose file is missing or has no record list, with the
     reason ('missing' or 'unparseable'). Reported, never fatal."""
     lines = manifest_has_data(manifest).select("ticker", "relative_path").distinct()
-    parsed = parse_payloads(scan_payloads(payloads).drop("ticker")).select(
+    parsed = parse_payloads(payloads.drop("ticker")).select(
         "relative_path", F.col("records").isNotNull().alias("has_list")
     )
     joined = lines.join(parsed, "relative_path", "left")

@@ -119,3 +119,31 @@ def union_bar_sources(file_bars: DataFrame, feed_bars: DataFrame) -> DataFrame:
     stacked = files.unionByName(feed, allowMissingColumns=True)
     return stacked.select("line_id", "received_at", *BAR_COLUMNS, "source")
 
+
+
+def feed_file_agreement(file_bars: DataFrame, latest_feed_bars: DataFrame) -> DataFrame:
+    """Where the feed's current bar and the dump files cover the same ticker and date,
+    whether they agree on the close.
+
+    One row per (ticker, trade_date) present in both: the feed's close, the number of
+    file bars, their smallest and largest non-null close, and ``agrees``: every non-null
+    file close equals the feed close. File bars collapse per key map-side first, so the
+    join is one row per key on each side.
+    """
+    files = file_bars.groupBy("ticker", "trade_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("file_bars"),
+        F.min("close").alias("file_min_close"),
+        F.max("close").alias("file_max_close"),
+    )
+    feed = latest_feed_bars.select("ticker", "trade_date", F.col("close").alias("feed_close"))
+    joined = feed.join(files, ["ticker", "trade_date"])
+    agrees = (F.col("file_min_close") == F.col("feed_close")) & (F.col("file_max_close") == F.col("feed_close"))
+    return joined.select(
+        "ticker",
+        "trade_date",
+        "feed_close",
+        "file_bars",
+        "file_min_close",
+        "file_max_close",
+        F.coalesce(agrees, F.lit(False)).alias("agrees"),
+    )

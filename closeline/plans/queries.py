@@ -468,3 +468,16 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ingest.run_incremental_ingest(spark, table_path(folder, "payloads"), out)
     return ingest.read_current_bars(spark, out)
 
+
+
+def manifest_unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """has_data lines of the given manifest whose file is missing or has no record list."""
+    return norm.unmatched_manifest_lines(_payloads(spark, folder), _typed_manifest(spark, folder))
+
+
+def feed_file_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker dates covered by both the feed and the dump files, and whether the closes agree."""
+    configure(spark)
+    unique = feed.feed_unique_lines(read_quote_lines(spark, folder))
+    latest = feed.latest_bars(feed.feed_bars(feed.classify_feed(unique)))
+    return rep.feed_file_agreement(_bars(spark, folder), latest)
