@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from closeline.operators.returns import bar_order
 from closeline.operators.selection import read_manifest, universe_order
+from closeline.operators.joins import checked_side
 from closeline.schemas import (
     BAR_COLUMNS,
     BARS,
+    DOUBLE_FIELDS,
+    VOLUME_FIELDS,
     MANIFEST_COLUMNS,
     MANIFEST_TEXT,
     UNIVERSE,
@@ -86,20 +90,51 @@ def write_bars(bars: DataFrame, folder: str) -> None:
     )
 
 
-def read_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Bars written by :func:`write_bars`; ticker comes from the folder name.
+# Widest CSV line the bar reader expects; columns beyond it are ignored.
+_MAX_CSV_FIELDS = 16
+
 
-    Headers are checked against the bar columns (``enforceSchema=false``), so a file
-    whose header differs fails instead of binding columns by position.
+def read_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar CSVs under ``folder``, columns bound by each file's own header.
+
+    Works for the per-ticker folders of :func:`write_bars` (ticker from the
+    ``ticker=<ticker>`` folder) and for one ``<ticker>.csv`` per ticker (ticker from the
+    file name). Every line is read as text; each file's header line (all of its fields
+    bar column names) is joined back by file path, and each bar column is taken from the
+    position that header gives it, so files written with columns in another order, or
+    with a column missing (null there), still read correctly. The header table has one
+    row per file and is broadcast after a size check.
     """
-    df = (
-        _csv_reader(spark)
-        .schema(BARS)
-        .option("enforceSchema", "false")
-        .option("recursiveFileLookup", "false")
-        .csv(folder)
-    )
-    return df.select(*BAR_COLUMNS)
+    fields = [f"_c{i}" for i in range(_MAX_CSV_FIELDS)]
+    schema = StructType([StructField(c, StringType()) for c in fields])
+    options = {**CSV_OPTIONS, "header": "false"}
+    raw = spark.read.options(**options).schema(schema).option("recursiveFileLookup", "false").csv(folder)
+    has_folder_ticker = "ticker" in raw.columns
+    raw = raw.withColumn("_file", F.col("_metadata.file_path"))
+    values = F.array(*[F.col(c) for c in fields])
+    known = F.array(*[F.lit(c) for c in BAR_COLUMNS])
+    is_header = F.forall(
+        F.filter(values, lambda v: v.isNotNull()), lambda v: F.array_contains(known, v)
+    ) & F.col("_c0").isNotNull()
+    headers = raw.where(is_header).select("_file", values.alias("_names"))
+    side, _ = checked_side(headers)
+    rows = raw.where(~is_header).join(side, "_file")
+    names = F.col("_names")
+
+    def text(column: str):
+        position = F.array_position(names, column)
+        return F.when(position > 0, F.element_at(values, position.cast("int")))
+
+    stem = F.regexp_replace(F.substring_index(F.col("_file"), "/", -1), r"\.[^.]*$", "")
+    ticker = F.col("ticker") if has_folder_ticker else F.expr("url_decode(replace(_file_stem, '+', '%2B'))")
+    rows = rows.withColumn("_file_stem", stem)
+    typed = {
+        "ticker": ticker,
+        "trade_date": F.to_date(F.substring(text("trade_date"), 1, 10), "yyyy-MM-dd"),
+        **{c: text(c).try_cast("double") for c in DOUBLE_FIELDS},
+        **{c: text(c).try_cast("bigint") for c in VOLUME_FIELDS},
+    }
+    return rows.select(*[typed[c].cast(f.dataType).alias(c) for c, f in zip(BAR_COLUMNS, BARS.fields)])
 
 
 def write_parquet(df: DataFrame, path: str, order: list[Column] | None = None) -> None:
