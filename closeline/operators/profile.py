@@ -42,17 +42,19 @@ def with_file_name(df: DataFrame) -> DataFrame:
     return df.withColumn("file_name", file_name(path)).withColumn("ticker", ticker_from_path(path))
 
 
-def parse_payloads(scanned: DataFrame) -> DataFrame:
+def parse_payloads(scanned: DataFrame, keep_text: bool = False) -> DataFrame:
     """Decode and parse every scanned file.
 
-    Adds: ``text`` (decoded, null when content is null), ``strict`` (variant of a strict
-    parse), ``json_kind``, ``salvaged`` (variant of the bracket-span salvage, tried only
-    when the strict parse fails), ``records`` (the record list as ``array<variant>``),
-    ``status`` and ``rows``.
+    Replaces ``content`` with: ``has_text`` (decoded text present and not empty),
+    ``parses`` (the text is exactly one JSON value), ``json_kind``, ``salvaged`` and
+    ``salvaged_length`` (the bracket-span salvage, tried only when the strict parse
+    fails), ``records`` (the record list as ``array<variant>``), ``status`` and ``rows``;
+    with ``keep_text`` also ``text``, the decoded text (null when content is null).
 
     Each expensive value (decoding, the wrapped parse, the salvage parse, the object's
     member map) is its own column computed once, and the result passes a fence so later
-    filters on status never re-parse a file.
+    filters on status never re-parse a file. File-sized intermediates (content, text,
+    whole-file variants) are dropped before the fence so it copies only what follows.
     """
     text, strict, salvaged = F.col("text"), F.col("strict"), F.col("salvaged")
     has_text = text.isNotNull() & (text != "")
@@ -91,7 +93,19 @@ def parse_payloads(scanned: DataFrame) -> DataFrame:
         "rows",
         F.when(F.col("status") == "has_data", F.size("records")).otherwise(F.lit(0)).cast("bigint"),
     )
-    return fence(df.drop("_wrapped", "_span", "_salvage_wrapped", "_value", "_kind", "_members"))
+    df = df.withColumn("has_text", F.coalesce(has_text, F.lit(False)))
+    df = df.withColumn("parses", strict.isNotNull())
+    df = df.withColumn(
+        "salvaged_length",
+        F.when(
+            salvaged.isNotNull(), F.size(F.try_variant_get(salvaged, "$", "array<variant>"))
+        ).cast("bigint"),
+    )
+    df = df.withColumn("salvaged", salvaged.isNotNull())
+    dropped = ["_wrapped", "_span", "_salvage_wrapped", "_value", "_kind", "_members", "content", "strict"]
+    if not keep_text:
+        dropped.append("text")
+    return fence(df.drop(*dropped))
 
 
 def classify(

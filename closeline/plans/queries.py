@@ -41,8 +41,8 @@ def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_payloads(spark, folder)
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return prof.parse_payloads(prof.scan_payloads(_payloads(spark, folder)))
+def _parsed(spark: SparkSession, folder: str, keep_text: bool = False) -> DataFrame:
+    return prof.parse_payloads(prof.scan_payloads(_payloads(spark, folder)), keep_text)
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,29 +90,22 @@ def ticker_from_path(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded text of every readable scanned file."""
-    return _parsed(spark, folder).where(F.col("content").isNotNull()).select("relative_path", "text")
+    return _parsed(spark, folder, keep_text=True).where(F.col("text").isNotNull()).select("relative_path", "text")
 
 
 def _non_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return _parsed(spark, folder).where(F.col("text").isNotNull() & (F.col("text") != ""))
+    return _parsed(spark, folder).where(F.col("has_text"))
 
 
 def parse_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each file's decoded text is exactly one strict JSON value, and its kind."""
-    return _non_empty(spark, folder).select(
-        "relative_path", F.col("strict").isNotNull().alias("parses"), "json_kind"
-    )
+    return _non_empty(spark, folder).select("relative_path", "parses", "json_kind")
 
 
 def salvage_array(spark: SparkSession, folder: str) -> DataFrame:
     """For files that fail strict parsing, whether an embedded array is recovered."""
-    failed = _non_empty(spark, folder).where(F.col("strict").isNull())
-    length = F.size(F.try_variant_get("salvaged", "$", "array<variant>")).cast("bigint")
-    return failed.select(
-        "relative_path",
-        F.col("salvaged").isNotNull().alias("salvaged"),
-        F.when(F.col("salvaged").isNotNull(), length).alias("salvaged_length"),
-    )
+    failed = _non_empty(spark, folder).where(~F.col("parses"))
+    return failed.select("relative_path", "salvaged", "salvaged_length")
 
 
 def locate_records(spark: SparkSession, folder: str) -> DataFrame:
