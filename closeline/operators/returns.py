@@ -2,12 +2,13 @@
 
 Bar order is trade_date, then open, high, low, close, turnover, share_volume and
 trade_volume, each ascending with nulls first, so bars sharing a date have a fixed order
-and fully identical bars are interchangeable. All return columns share one window spec,
-so Spark plans a single exchange on ticker and a single sort.
+and fully identical bars are interchangeable.
 
-A return compares consecutive rows however many days apart (no calendar fill). A
-ticker's history is bounded by its trading calendar (one bar per day and file), so one
-ticker per task stays bounded however large the dump grows.
+A return compares consecutive rows however many days apart (no calendar fill). Windows
+run per (ticker, year) rather than per ticker, so no single ticker's history has to fit
+in one task: one exchange moves the rows, and the values that cross a year boundary
+(the previous close, the latest non-null close, the row count) come from a small
+per-(ticker, year) summary joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closeline.operators.joins import checked_side
 from closeline.schemas import BAR_COLUMNS, TIE_BREAK_COLUMNS
+from closeline.session import ensure_checkpoint_dir
 
 _INF = float("inf")
 _MAX_DOUBLE = 1.7976931348623157e308
@@ -28,10 +31,6 @@ def bar_order() -> list[Column]:
     ]
 
 
-def ticker_window() -> Window:
-    return Window.partitionBy("ticker").orderBy(*bar_order())
-
-
 def ratio_return(c: Column, p: Column) -> Column:
     """c / p - 1, with +-Infinity (by the sign of c) when p is 0 and c is not, and null
     when either is null or both are 0."""
@@ -43,86 +42,112 @@ def ratio_return(c: Column, p: Column) -> Column:
     )
 
 
-_FILLED = "_filled_close"
+def chunk_of(trade_date: Column) -> Column:
+    """The calendar year of a bar: the unit a ticker's history is split into."""
+    return F.coalesce(F.year(trade_date), F.lit(0))
 
 
-def filled_close(window: Window | None = None) -> Column:
-    """The close, or when null the latest non-null close before it in the ticker."""
-    w = (window or ticker_window()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last("close", ignorenulls=True).over(w)
+def _order_key() -> Column:
+    return F.struct(*[F.col(c) for c in ["trade_date"] + TIE_BREAK_COLUMNS])
 
 
-def previous_close(window: Window | None = None) -> Column:
-    """Close of the row just before, in bar order; a null close is passed on."""
-    return F.lag("close").over(window or ticker_window())
+def with_close_context(panel: DataFrame) -> DataFrame:
+    """Adds, per row in bar order within its ticker: ``_prev_close`` (close of the row
+    before), ``_filled`` (close, or the latest non-null close before it),
+    ``_prev_filled`` (the row before's filled close) and ``_seq`` (1-based position).
 
-
-def pct_return_unfilled(window: Window | None = None) -> Column:
-    """Simple return of the row's own close over the previous row's own close."""
-    w = window or ticker_window()
-    return ratio_return(F.col("close"), F.lag("close").over(w))
+    Windows run per (ticker, year), so a ticker with a very long history spreads over as
+    many tasks as it has years. The windowed rows are checkpointed into the shared folder
+    (one exchange moves them, and neither later step recomputes their lineage). A summary
+    per (ticker, year), one small row each, carries the last close, the last non-null
+    close and the row count across year boundaries, and joins back by size-checked
+    broadcast, so the rows never shuffle again.
+    """
+    chunked = panel.withColumn("_chunk", chunk_of(F.col("trade_date")))
+    w = Window.partitionBy("ticker", "_chunk").orderBy(*bar_order())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = chunked.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.lag("close").over(w).alias("_in_prev_close"),
+        F.last("close", ignorenulls=True).over(running).alias("_in_filled"),
+    ).withColumn("_in_prev_filled", F.lag("_in_filled").over(w))
+    ensure_checkpoint_dir(panel.sparkSession)
+    inner = inner.checkpoint(eager=True)
+
+    order = _order_key()
+    summary = inner.groupBy("ticker", "_chunk").agg(
+        F.max_by("close", order).alias("_last_close"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), order)).alias("_last_filled"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    across = Window.partitionBy("ticker").orderBy("_chunk")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    context = summary.select(
+        "ticker",
+        "_chunk",
+        F.lag("_last_close").over(across).alias("_chunk_prev_close"),
+        F.last("_last_filled", ignorenulls=True).over(before).alias("_chunk_prev_filled"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_chunk_offset"),
+    )
+    side, _ = checked_side(context)
+    joined = inner.join(side, ["ticker", "_chunk"])
+    first = F.col("_rn") == 1
+    prev_filled = F.col("_chunk_prev_filled")
+    return joined.select(
+        *panel.columns,
+        F.when(first, F.col("_chunk_prev_close")).otherwise(F.col("_in_prev_close")).alias("_prev_close"),
+        F.coalesce(F.col("_in_filled"), prev_filled).alias("_filled"),
+        F.when(first, prev_filled).otherwise(F.coalesce(F.col("_in_prev_filled"), prev_filled)).alias("_prev_filled"),
+        (F.col("_chunk_offset") + F.col("_rn")).cast("bigint").alias("_seq"),
+    )
 
 
-def log_return(window: Window | None = None) -> Column:
-    """ln(c / p) of consecutive closes with no fill; null whenever c / p is not a
-    positive finite number, and when the log itself is not finite."""
-    w = window or ticker_window()
-    c, p = F.col("close"), F.lag("close").over(w)
+def log_ratio(c: Column, p: Column) -> Column:
+    """ln(c / p); null whenever c / p is not a positive finite number, and when the log
+    itself is not finite."""
     ratio = F.when(p != 0, F.try_divide(c, p))
     logged = F.when((ratio > 0) & (ratio < F.lit(_INF)), F.log(ratio))
     return F.when(logged.between(F.lit(-_MAX_DOUBLE), F.lit(_MAX_DOUBLE)), logged)
 
 
-def _with_filled(panel: DataFrame, window: Window) -> DataFrame:
-    return panel.select(*panel.columns, filled_close(window).alias(_FILLED))
-
-
-def _pct_from_filled(window: Window) -> Column:
-    return ratio_return(F.col(_FILLED), F.lag(_FILLED).over(window))
-
-
 def with_returns(panel: DataFrame, fill: bool = True) -> DataFrame:
     """Every panel row with close_pct_return and close_log_return added.
 
     With ``fill`` (the default) null closes are filled forward before the simple return;
-    the log return never fills. Both windows share one partitioning and ordering, so
-    the plan has one exchange and one sort.
+    the log return never fills.
     """
-    w = ticker_window()
-    if not fill:
-        return panel.select(
-            *panel.columns,
-            pct_return_unfilled(w).alias("close_pct_return"),
-            log_return(w).alias("close_log_return"),
-        )
-    staged = _with_filled(panel, w)
-    return staged.select(
+    ctx = with_close_context(panel)
+    simple = (
+        ratio_return(F.col("_filled"), F.col("_prev_filled"))
+        if fill
+        else ratio_return(F.col("close"), F.col("_prev_close"))
+    )
+    return ctx.select(
         *panel.columns,
-        _pct_from_filled(w).alias("close_pct_return"),
-        log_return(w).alias("close_log_return"),
+        simple.alias("close_pct_return"),
+        log_ratio(F.col("close"), F.col("_prev_close")).alias("close_log_return"),
     )
 
 
 def with_previous_close(panel: DataFrame) -> DataFrame:
-    return panel.select(*panel.columns, previous_close().alias("previous_close"))
+    """Every panel row with the close of the row before it (a null close is passed on)."""
+    return with_close_context(panel).select(*panel.columns, F.col("_prev_close").alias("previous_close"))
 
 
 def with_pct_return(panel: DataFrame, fill: bool = True) -> DataFrame:
     """Every panel row with close_pct_return, filled forward or not."""
-    w = ticker_window()
-    if not fill:
-        return panel.select(*panel.columns, pct_return_unfilled(w).alias("close_pct_return"))
-    staged = _with_filled(panel, w)
-    return staged.select(*panel.columns, _pct_from_filled(w).alias("close_pct_return"))
+    return with_returns(panel, fill).drop("close_log_return")
 
 
 def with_log_return(panel: DataFrame) -> DataFrame:
-    return panel.select(*panel.columns, log_return().alias("close_log_return"))
+    """Every panel row with close_log_return (no fill)."""
+    return with_returns(panel).drop("close_pct_return")
 
 
 def bar_sequence(bars: DataFrame) -> DataFrame:
     """Adds ``seq``: the 1-based position of each bar within its ticker in bar order."""
-    return bars.select(*bars.columns, F.row_number().over(ticker_window()).cast("bigint").alias("seq"))
+    return with_close_context(bars).select(*bars.columns, F.col("_seq").alias("seq"))
 
 
 def with_timestamp_dates(returns: DataFrame) -> DataFrame:

@@ -100,13 +100,32 @@ def test_included_ignores_case_not_spaces(spark):
     assert collect(pan.included_tickers(universe)) == [("A",)]
 
 
-def test_returns_plan_has_one_exchange_and_no_python(spark):
+def test_returns_windows_split_tickers_by_year_and_stay_in_the_jvm(spark):
     df = ret.with_returns(bars_of(spark, [1.0, 2.0, 3.0]))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning(ticker") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_returns_cross_year_boundaries(spark):
+    rows = [
+        ("A", dt.date(2019, 12, 30), None, None, None, 10.0, None, None, None),
+        ("A", dt.date(2019, 12, 31), None, None, None, None, None, None, None),
+        ("A", dt.date(2020, 1, 2), None, None, None, None, None, None, None),
+        ("A", dt.date(2020, 1, 3), None, None, None, 12.0, None, None, None),
+        ("A", dt.date(2021, 1, 3), None, None, None, 6.0, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, BARS)
+    got = [(r.close_pct_return, r.close_log_return) for r in ret.with_returns(df).orderBy("trade_date").collect()]
+    assert got[0] == (None, None) and got[1] == (0.0, None) and got[2] == (0.0, None)
+    assert got[3][0] == pytest.approx(0.2) and got[3][1] is None
+    assert got[4][0] == pytest.approx(-0.5) and got[4][1] == pytest.approx(math.log(0.5))
+    seq = [r.seq for r in ret.bar_sequence(df).orderBy("trade_date").collect()]
+    assert seq == [1, 2, 3, 4, 5]
+    prev = [r.previous_close for r in ret.with_previous_close(df).orderBy("trade_date").collect()]
+    assert prev == [None, 10.0, None, None, 12.0]
+
+
 def test_manifest_scan_prunes_columns(spark):
     df = sel.history_span(sel.read_manifest(read_manifest_text(spark, data_dir("sf0.001"))))
     plan = df._jdf.queryExecution().executedPlan().toString()
