@@ -19,6 +19,7 @@ from closeline.operators.joins import MAX_BROADCAST_ROWS, checked_side
 from closeline.operators.profile import parse_payloads, scan_payloads
 from closeline.operators.records import explode_records, project_bars
 from closeline.schemas import BAR_COLUMNS
+from closeline.session import ensure_checkpoint_dir
 
 
 def chosen_files(files: DataFrame) -> DataFrame:
@@ -141,6 +142,9 @@ def normalize_report(payloads: DataFrame, bars_with_paths: DataFrame | None = No
 
     outcome, first that applies: 'superseded' (another has_data file of the ticker has a
     greater path; bars_written is 0), 'no_objects', 'all_invalid', else 'written'.
+
+    The file-level rows (one small row per file) are checkpointed, so the per-ticker
+    greatest path and the report read them without parsing the files twice.
     """
     parsed = parse_payloads(scan_payloads(payloads)).where(F.col("status") == "has_data")
     files = parsed.select(
@@ -149,6 +153,8 @@ def normalize_report(payloads: DataFrame, bars_with_paths: DataFrame | None = No
         F.col("rows").alias("rows_listed"),
         F.size(F.filter("records", is_object)).cast("bigint").alias("object_records"),
     )
+    ensure_checkpoint_dir(payloads.sparkSession)
+    files = files.checkpoint(eager=True)
     if bars_with_paths is None:
         bars_with_paths = normalize_bars_with_paths(payloads)
     written = bars_with_paths.groupBy("relative_path").agg(F.count(F.lit(1)).alias("bars_written"))
