@@ -57,5 +57,5 @@ def decode_payload(content: Column) -> Column:
     valid = F.when(F.is_valid_utf8(raw), raw).otherwise(
         F.regexp_replace(F.make_valid_utf8(raw), "\\x{FFFD}", "")
     )
-    unix = F.regexp_replace(valid, "\r\n?", "\n")
+    unix = F.when(F.instr(valid, "\r") > 0, F.regexp_replace(valid, "\r\n?", "\n")).otherwise(valid)
     return F.btrim(unix, F.lit(PY_WHITESPACE))
