@@ -45,17 +45,23 @@ def is_payload_name(path: Column) -> Column:
     return file_name(path).rlike(PAYLOAD_NAME_PATTERN)
 
 
+def _replace(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def decode_payload(content: Column) -> Column:
     """Bytes → the text the ingest parses.
 
     UTF-8 with invalid byte sequences dropped (a byte-order mark is valid and stays),
     CR LF and lone CR turned into LF, then white space stripped from both ends. A file
-    that is already valid UTF-8 is never rewritten; a file with invalid bytes loses every
-    U+FFFD, which also removes genuine replacement characters in such a file.
+    that is already valid UTF-8 is never rewritten. In a file with invalid bytes, repair turns
+    those into U+FFFD; genuine ones are escaped first, so that only the others are removed.
     """
     raw = content.cast("string")
-    valid = F.when(F.is_valid_utf8(raw), raw).otherwise(
-        F.regexp_replace(F.make_valid_utf8(raw), "\\x{FFFD}", "")
-    )
+    escaped = _replace(raw, ("\x10", "\x10E"), ("\ufffd", "\x10F"))
+    repaired = _replace(F.make_valid_utf8(escaped), ("\ufffd", ""), ("\x10F", "\ufffd"), ("\x10E", "\x10"))
+    valid = F.when(F.is_valid_utf8(raw), raw).otherwise(repaired)
     unix = F.when(F.instr(valid, "\r") > 0, F.regexp_replace(valid, "\r\n?", "\n")).otherwise(valid)
     return F.btrim(unix, F.lit(PY_WHITESPACE))

@@ -20,8 +20,8 @@ MS_PER_DAY = 86_400_000
 # years 1 to 9999 do not convert.
 MIN_EPOCH_MS = -62_135_596_800_000
 END_EPOCH_MS = 253_402_300_800_000
-# A double is truncated to a 64-bit integer only inside this bound.
-_LONG_BOUND = 9.2e18
+# A double becomes a 64-bit integer from the negative of this bound up to just below it.
+_LONG_BOUND = 2.0**63
 
 # A JSON-number spelling inside a string: sign, digits, fraction and exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -32,6 +32,10 @@ PLAIN_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _JSON_INTEGER = r"^-?[0-9]+$"
 
 
+def _fits_long(number: Column) -> Column:
+    return (number >= -_LONG_BOUND) & (number < _LONG_BOUND)
+
+
 def field(record: Column, key: str) -> Column:
     """The value of ``key`` in a variant object: SQL null when absent."""
     return F.try_variant_get(record, f"$.{key}", "variant")
@@ -73,7 +77,7 @@ def epoch_millis(value: Column, text: Column) -> Column:
     """
     as_double = F.try_variant_get(value, "$", "double")
     truncated = F.when(
-        F.abs(as_double) < _LONG_BOUND,
+        _fits_long(as_double),
         F.when(as_double >= 0, F.floor(as_double)).otherwise(F.ceil(as_double)),
     )
     as_string = F.try_variant_get(value, "$", "string")
@@ -120,7 +124,7 @@ def to_volume(value: Column, text: Column) -> Column:
     as_double = F.try_variant_get(value, "$", "double")
     as_string = F.try_variant_get(value, "$", "string")
     integral_double = F.when(
-        (F.abs(as_double) < _LONG_BOUND) & (as_double == F.floor(as_double)),
+        _fits_long(as_double) & (as_double == F.rint(as_double)),
         as_double.cast("bigint"),
     )
     return (

@@ -1,10 +1,9 @@
-"""Join helpers that broadcast a side only after checking its size.
+"""A join helper that broadcasts a side only after checking its size.
 
 File-level tables (one row per file or per ticker) are usually small enough to
 broadcast, which turns a semi join against the payloads, whose content column is the
 bulk of the data, into a map-side filter. Their size still grows with the dump, so the
-helpers count the side first (reading at most ``max_rows + 1`` rows) and fall back to a
-shuffle join beyond the bound.
+helper counts the side first and falls back to a shuffle join beyond the bound.
 """
 
 from __future__ import annotations
@@ -19,11 +18,6 @@ from closeline.session import ensure_checkpoint_dir
 MAX_BROADCAST_ROWS = 500_000
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows. Reads at most max_rows + 1."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
 def checked_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Materialise ``small`` and return it broadcast-hinted when it fits, else as is.
 
@@ -34,18 +28,6 @@ def checked_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[
     """
     ensure_checkpoint_dir(small.sparkSession)
     kept = small.checkpoint(eager=True)
-    if fits_broadcast(kept, max_rows):
+    if kept.count() <= max_rows:
         return F.broadcast(kept), True
     return kept, False
-
-
-def semi_join(big: DataFrame, small: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big`` rows with a match in ``small``; broadcast when ``small`` is bounded."""
-    side, _ = checked_side(small, max_rows)
-    return big.join(side, on=on, how="left_semi")
-
-
-def anti_join(big: DataFrame, small: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``big`` rows without a match in ``small``; broadcast when ``small`` is bounded."""
-    side, _ = checked_side(small, max_rows)
-    return big.join(side, on=on, how="left_anti")

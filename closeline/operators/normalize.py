@@ -4,9 +4,7 @@ A ticker's bars come from exactly one usable (has_data) file: the one with the g
 relative_path. That choice is made on the file-level profile (one small row per file),
 then the chosen paths filter the payloads *before* records are parsed and exploded, so
 superseded copies (a hot ticker may have a file in every download folder) are never
-exploded or shuffled. When the chosen set is too large to broadcast, records of every
-usable file are exploded and semi-joined on relative_path instead, which shuffles typed
-bars rather than raw content.
+exploded or shuffled.
 """
 
 from __future__ import annotations
@@ -15,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeline.functions.json import is_object
-from closeline.operators.joins import MAX_BROADCAST_ROWS, checked_side
+from closeline.operators.joins import checked_side
 from closeline.operators.profile import parse_payloads, scan_payloads
 from closeline.operators.records import explode_records, project_bars
+from closeline.operators.selection import has_data_lines
 from closeline.schemas import BAR_COLUMNS
 from closeline.session import ensure_checkpoint_dir
 
@@ -40,31 +39,20 @@ def kept_bars(projected: DataFrame) -> DataFrame:
     return projected.where(F.col("has_date") & F.col("has_close"))
 
 
-def bars_from_files(
-    payloads: DataFrame,
-    files: DataFrame,
-    offset_minutes: int = 0,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def bars_from_files(payloads: DataFrame, files: DataFrame, offset_minutes: int = 0) -> DataFrame:
     """Bars of the given files, keeping relative_path.
 
     ``files`` holds (relative_path, ticker) of the files to normalize; its ticker names
     the bars. ``payloads`` must hold relative_path, filesize_bytes and content. The files
     are taken as named, whatever their extension: the caller decides which to read.
     """
-    side, broadcast = checked_side(files.select("relative_path", "ticker"), max_broadcast_rows)
-    if broadcast:
-        chosen = payloads.drop("ticker").join(side, "relative_path")
-        records = explode_records(parse_payloads(chosen))
-        return kept_bars(project_bars(records, offset_minutes))
-    unnamed = payloads.withColumn("ticker", F.lit(None).cast("string"))
-    records = explode_records(parse_payloads(unnamed))
-    projected = kept_bars(project_bars(records, offset_minutes)).drop("ticker")
-    return projected.join(side, "relative_path")
+    side, _ = checked_side(files.select("relative_path", "ticker"))
+    chosen = payloads.drop("ticker").join(side, "relative_path")
+    return kept_bars(project_bars(explode_records(parse_payloads(chosen)), offset_minutes))
 
 
 def normalize_bars(
-    payloads: DataFrame, offset_minutes: int = 0, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    payloads: DataFrame, offset_minutes: int = 0
 ) -> DataFrame:
     """Bars of every usable file: one row per kept object record of the chosen file of
     each ticker. Columns are the nine bar columns; repeated records all stay.
@@ -72,27 +60,22 @@ def normalize_bars(
     ``offset_minutes`` dates records at a fixed UTC offset (330 for the exchange's
     UTC+05:30) instead of UTC.
     """
-    return normalize_bars_with_paths(payloads, offset_minutes, max_broadcast_rows).select(*BAR_COLUMNS)
+    return normalize_bars_with_paths(payloads, offset_minutes).select(*BAR_COLUMNS)
 
 
 def normalize_bars_with_paths(
-    payloads: DataFrame, offset_minutes: int = 0, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    payloads: DataFrame, offset_minutes: int = 0
 ) -> DataFrame:
     """:func:`normalize_bars` keeping relative_path and position of each bar."""
     files = parse_payloads(scan_payloads(payloads)).select("ticker", "relative_path", "status")
-    return bars_from_files(payloads, chosen_files(files), offset_minutes, max_broadcast_rows)
-
-
-def manifest_has_data(manifest: DataFrame) -> DataFrame:
-    """Manifest lines whose status is exactly 'has_data' (case and spaces count)."""
-    return manifest.where(F.col("status") == "has_data")
+    return bars_from_files(payloads, chosen_files(files), offset_minutes)
 
 
 def usable_payloads(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     """Payload rows the manifest marks has_data, each once, with the greatest ticker
     among the matching manifest lines as ``manifest_ticker``."""
     lines = (
-        manifest_has_data(manifest)
+        has_data_lines(manifest)
         .groupBy("relative_path")
         .agg(F.max("ticker").alias("manifest_ticker"))
     )
@@ -106,7 +89,6 @@ def normalize_from_manifest(
     payloads: DataFrame,
     manifest: DataFrame,
     offset_minutes: int = 0,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Bars of the files a given manifest marks has_data, named by the manifest's ticker.
 
@@ -116,16 +98,16 @@ def normalize_from_manifest(
     nothing.
     """
     existing = payloads.select("relative_path")
-    lines = manifest_has_data(manifest).select("ticker", "relative_path").distinct()
+    lines = has_data_lines(manifest).select("ticker", "relative_path").distinct()
     matched = lines.join(existing, "relative_path", "left_semi")
     chosen = matched.groupBy("ticker").agg(F.max("relative_path").alias("relative_path"))
-    return bars_from_files(payloads, chosen, offset_minutes, max_broadcast_rows).select(*BAR_COLUMNS)
+    return bars_from_files(payloads, chosen, offset_minutes).select(*BAR_COLUMNS)
 
 
 def unmatched_manifest_lines(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     """has_data manifest lines whose file is missing or has no record list, with the
     reason ('missing' or 'unparseable'). Reported, never fatal."""
-    lines = manifest_has_data(manifest).select("ticker", "relative_path").distinct()
+    lines = has_data_lines(manifest).select("ticker", "relative_path").distinct()
     parsed = parse_payloads(payloads.drop("ticker")).select(
         "relative_path", F.col("records").isNotNull().alias("has_list")
     )

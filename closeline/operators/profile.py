@@ -36,12 +36,6 @@ def scan_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.where(is_payload_name(path)).withColumn("ticker", ticker_from_path(path))
 
 
-def with_file_name(df: DataFrame) -> DataFrame:
-    """Adds ``file_name`` and ``ticker`` derived from ``relative_path``."""
-    path = F.col("relative_path")
-    return df.withColumn("file_name", file_name(path)).withColumn("ticker", ticker_from_path(path))
-
-
 def parse_payloads(scanned: DataFrame, keep_text: bool = False) -> DataFrame:
     """Decode and parse every scanned file.
 
@@ -147,8 +141,7 @@ def date_coverage(parsed: DataFrame, offset_minutes: int = 0, *carry: str) -> Da
         *carry,
         F.when(is_object(F.col("element")), profile_date(staged, offset_minutes)).alias("_date"),
     )
-    return dated.groupBy("relative_path").agg(
-        *[F.max(c).alias(c) for c in carry],
+    return dated.groupBy("relative_path", *carry).agg(
         F.count("_date").cast("bigint").alias("dated_records"),
         F.min("_date").alias("start_date"),
         F.max("_date").alias("end_date"),

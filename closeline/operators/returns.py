@@ -4,11 +4,9 @@ Bar order is trade_date, then open, high, low, close, turnover, share_volume and
 trade_volume, each ascending with nulls first, so bars sharing a date have a fixed order
 and fully identical bars are interchangeable.
 
-A return compares consecutive rows however many days apart (no calendar fill). Windows
-run per (ticker, year) rather than per ticker, so no single ticker's history has to fit
-in one task: one exchange moves the rows, and the values that cross a year boundary
-(the previous close, the latest non-null close, the row count) come from a small
-per-(ticker, year) summary joined back by broadcast.
+A return compares consecutive rows however many days apart (no calendar fill). One
+window per ticker serves every column, so the rows move and are sorted once. A ticker's
+history is bounded by the calendar; more data means more tickers.
 """
 
 from __future__ import annotations
@@ -16,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeline.operators.joins import checked_side
 from closeline.schemas import BAR_COLUMNS, TIE_BREAK_COLUMNS
-from closeline.session import ensure_checkpoint_dir
 
 _INF = float("inf")
 _MAX_DOUBLE = 1.7976931348623157e308
@@ -42,64 +38,19 @@ def ratio_return(c: Column, p: Column) -> Column:
     )
 
 
-def chunk_of(trade_date: Column) -> Column:
-    """The calendar year of a bar: the unit a ticker's history is split into."""
-    return F.coalesce(F.year(trade_date), F.lit(0))
-
-
-def _order_key() -> Column:
-    return F.struct(*[F.col(c) for c in ["trade_date"] + TIE_BREAK_COLUMNS])
-
-
 def with_close_context(panel: DataFrame) -> DataFrame:
     """Adds, per row in bar order within its ticker: ``_prev_close`` (close of the row
     before), ``_filled`` (close, or the latest non-null close before it),
-    ``_prev_filled`` (the row before's filled close) and ``_seq`` (1-based position).
-
-    Windows run per (ticker, year), so a ticker with a very long history spreads over as
-    many tasks as it has years. The windowed rows are checkpointed into the shared folder
-    (one exchange moves them, and neither later step recomputes their lineage). A summary
-    per (ticker, year), one small row each, carries the last close, the last non-null
-    close and the row count across year boundaries, and joins back by size-checked
-    broadcast, so the rows never shuffle again.
-    """
-    chunked = panel.withColumn("_chunk", chunk_of(F.col("trade_date")))
-    w = Window.partitionBy("ticker", "_chunk").orderBy(*bar_order())
+    ``_prev_filled`` (the row before's filled close) and ``_seq`` (1-based position)."""
+    w = Window.partitionBy("ticker").orderBy(*bar_order())
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = chunked.select(
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    return panel.select(
         "*",
-        F.row_number().over(w).alias("_rn"),
-        F.lag("close").over(w).alias("_in_prev_close"),
-        F.last("close", ignorenulls=True).over(running).alias("_in_filled"),
-    ).withColumn("_in_prev_filled", F.lag("_in_filled").over(w))
-    ensure_checkpoint_dir(panel.sparkSession)
-    inner = inner.checkpoint(eager=True)
-
-    order = _order_key()
-    summary = inner.groupBy("ticker", "_chunk").agg(
-        F.max_by("close", order).alias("_last_close"),
-        F.max_by("close", F.when(F.col("close").isNotNull(), order)).alias("_last_filled"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    across = Window.partitionBy("ticker").orderBy("_chunk")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    context = summary.select(
-        "ticker",
-        "_chunk",
-        F.lag("_last_close").over(across).alias("_chunk_prev_close"),
-        F.last("_last_filled", ignorenulls=True).over(before).alias("_chunk_prev_filled"),
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_chunk_offset"),
-    )
-    side, _ = checked_side(context)
-    joined = inner.join(side, ["ticker", "_chunk"])
-    first = F.col("_rn") == 1
-    prev_filled = F.col("_chunk_prev_filled")
-    return joined.select(
-        *panel.columns,
-        F.when(first, F.col("_chunk_prev_close")).otherwise(F.col("_in_prev_close")).alias("_prev_close"),
-        F.coalesce(F.col("_in_filled"), prev_filled).alias("_filled"),
-        F.when(first, prev_filled).otherwise(F.coalesce(F.col("_in_prev_filled"), prev_filled)).alias("_prev_filled"),
-        (F.col("_chunk_offset") + F.col("_rn")).cast("bigint").alias("_seq"),
+        F.lag("close").over(w).alias("_prev_close"),
+        F.last("close", ignorenulls=True).over(running).alias("_filled"),
+        F.last("close", ignorenulls=True).over(before).alias("_prev_filled"),
+        F.row_number().over(w).cast("bigint").alias("_seq"),
     )
 
 

@@ -168,11 +168,3 @@ def rank_universe(universe: DataFrame) -> DataFrame:
         universe["rows"].eqNullSafe(ranked["ranked_rows"]) & (universe["ticker"] == ranked["ranked_ticker"]),
     )
     return matched.select(*[universe[c] for c in universe.columns], "rank")
-
-
-def manifest_columns(df: DataFrame) -> DataFrame:
-    return df.select(*MANIFEST_COLUMNS)
-
-
-def universe_columns(df: DataFrame) -> DataFrame:
-    return df.select(*UNIVERSE_COLUMNS)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeline.functions.text import file_name
+from closeline.functions.text import file_name, ticker_from_path as ticker_of
 from closeline.operators import normalize as norm
 from closeline.operators import panel as pan
 from closeline.operators import profile as prof
@@ -23,6 +23,7 @@ from closeline.operators import records as rec
 from closeline.operators import reports as rep
 from closeline.operators import returns as ret
 from closeline.operators import selection as sel
+from closeline.operators.joins import checked_side
 from closeline.plans import jobs
 from closeline.schemas import UNIVERSE_COLUMNS
 from closeline.session import configure, run_dir
@@ -65,7 +66,12 @@ def _universe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return pan.assemble_panel(_bars(spark, folder), _universe(spark, folder))
+    """Bars of the included tickers; only their files are parsed."""
+    universe = _universe(spark, folder)
+    included, _ = checked_side(pan.included_tickers(universe).withColumnRenamed("ticker", "_included"))
+    payloads = _payloads(spark, folder)
+    wanted = payloads.join(included, ticker_of(F.col("relative_path")) == F.col("_included"), "left_semi")
+    return pan.conform_columns(norm.normalize_bars(wanted))
 
 
 def _returns(spark: SparkSession, folder: str) -> DataFrame:

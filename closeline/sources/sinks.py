@@ -2,8 +2,7 @@
 
 CSV follows RFC 4180 quoting (a quote inside a field is doubled), UTF-8, a header line,
 dates as yyyy-MM-dd and nulls as blank fields. Single-file outputs (manifest, universe)
-sort with a range exchange first and only then coalesce, so the work before the sort
-stays parallel and one task writes the ordered rows.
+go to one task, which sorts and writes them.
 """
 
 from __future__ import annotations
@@ -48,7 +47,7 @@ def _csv_reader(spark: SparkSession):
 
 def write_single_csv(df: DataFrame, path: str, order: list[Column]) -> None:
     """One CSV file with a header, rows in ``order``; replaces an earlier output."""
-    _csv_writer(df.orderBy(*order).coalesce(1)).csv(path)
+    _csv_writer(df.repartition(1).sortWithinPartitions(*order)).csv(path)
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
@@ -90,36 +89,31 @@ def write_bars(bars: DataFrame, folder: str) -> None:
     )
 
 
-# Widest CSV line the bar reader expects; columns beyond it are ignored.
-_MAX_CSV_FIELDS = 16
-
-
 def read_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Bar CSVs under ``folder``, columns bound by each file's own header.
 
     Works for the per-ticker folders of :func:`write_bars` (ticker from the
     ``ticker=<ticker>`` folder) and for one ``<ticker>.csv`` per ticker (ticker from the
-    file name). Every line is read as text; each file's header line (all of its fields
-    bar column names) is joined back by file path, and each bar column is taken from the
-    position that header gives it, so files written with columns in another order, or
-    with a column missing (null there), still read correctly. The header table has one
-    row per file and is broadcast after a size check.
+    file name). A file's header is its line with a ``trade_date`` field. It is joined back by
+    file path, and each bar column comes from the position that the header gives it. Columns
+    that a file lacks are null, and those that are no bar columns are ignored. A file with
+    rows but no header fails the read, and a date that is not yyyy-MM-dd is null.
     """
-    fields = [f"_c{i}" for i in range(_MAX_CSV_FIELDS)]
-    schema = StructType([StructField(c, StringType()) for c in fields])
-    options = {**CSV_OPTIONS, "header": "false"}
-    raw = spark.read.options(**options).schema(schema).option("recursiveFileLookup", "false").csv(folder)
-    has_folder_ticker = "ticker" in raw.columns
-    raw = raw.withColumn("_file", F.col("_metadata.file_path"))
-    values = F.array(*[F.col(c) for c in fields])
-    known = F.array(*[F.lit(c) for c in BAR_COLUMNS])
-    is_header = F.forall(
-        F.filter(values, lambda v: v.isNotNull()), lambda v: F.array_contains(known, v)
-    ) & F.col("_c0").isNotNull()
-    headers = raw.where(is_header).select("_file", values.alias("_names"))
-    side, _ = checked_side(headers)
-    rows = raw.where(~is_header).join(side, "_file")
-    names = F.col("_names")
+    lines = spark.read.text(folder).withColumn("_file", F.col("_metadata.file_path"))
+    has_folder_ticker = "ticker" in lines.columns
+    is_header = F.col("value").rlike(r'(^|,)"?trade_date"?(,|$)')
+    headers, _ = checked_side(lines.where(is_header).select("_file", F.col("value").alias("_header")))
+    width = headers.agg(F.max(F.size(F.split("_header", ",")))).first()[0] or 1
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+
+    def fields(line: str):
+        row = F.from_csv(F.col(line), schema.simpleString()[7:-1].replace(":", " "), CSV_OPTIONS)
+        return F.array(*[row[name] for name in schema.names])
+
+    rows = lines.where(~is_header & (F.col("value") != "")).join(headers, "_file", "left")
+    rows = rows.withColumn("_header", F.coalesce("_header", F.raise_error(F.concat(F.lit("no header in "), "_file"))))
+    rows = rows.withColumn("_names", fields("_header")).withColumn("_values", fields("value"))
+    names, values = F.col("_names"), F.col("_values")
 
     def text(column: str):
         position = F.array_position(names, column)
@@ -128,9 +122,10 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
     stem = F.regexp_replace(F.substring_index(F.col("_file"), "/", -1), r"\.[^.]*$", "")
     ticker = F.col("ticker") if has_folder_ticker else F.expr("url_decode(replace(_file_stem, '+', '%2B'))")
     rows = rows.withColumn("_file_stem", stem)
+    date = text("trade_date")
     typed = {
         "ticker": ticker,
-        "trade_date": F.to_date(F.substring(text("trade_date"), 1, 10), "yyyy-MM-dd"),
+        "trade_date": F.when(date.rlike(r"^\d{4}-\d{2}-\d{2}$"), date.try_cast("date")),
         **{c: text(c).try_cast("double") for c in DOUBLE_FIELDS},
         **{c: text(c).try_cast("bigint") for c in VOLUME_FIELDS},
     }

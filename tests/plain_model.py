@@ -221,7 +221,7 @@ def to_volume(value):
     if isinstance(value, int):
         return value if LONG_MIN <= value <= LONG_MAX else None
     if isinstance(value, float):
-        if math.isfinite(value) and value.is_integer() and abs(value) < 9.2e18:
+        if math.isfinite(value) and value.is_integer() and LONG_MIN <= value < 2.0**63:
             return int(value)
         return None
     if isinstance(value, str) and PLAIN_INTEGER.fullmatch(value):

@@ -100,10 +100,12 @@ def test_included_ignores_case_not_spaces(spark):
     assert collect(pan.included_tickers(universe)) == [("A",)]
 
 
-def test_returns_windows_split_tickers_by_year_and_stay_in_the_jvm(spark):
-    df = ret.with_returns(bars_of(spark, [1.0, 2.0, 3.0]))
+def test_returns_move_and_sort_the_rows_once(spark):
+    bars = bars_of(spark, [1.0, 2.0, 3.0])
+    df = ret.with_returns(bars)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    plan = plan.split("Initial Plan")[-1]
+    assert "Join" not in plan and plan.count("Exchange ") == 1 and plan.count("Sort ") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 

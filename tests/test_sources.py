@@ -8,8 +8,10 @@ import datetime as dt
 import os
 
 import plain_model as M
+import pytest
 from closeline.operators import profile as prof
-from closeline.schemas import BARS
+from closeline.plans import jobs
+from closeline.schemas import BARS, PAYLOADS, UNIVERSE
 from closeline.session import configure
 from closeline.sources import sinks
 from closeline.sources.files import read_dump
@@ -76,3 +78,36 @@ def test_rewriting_one_ticker_keeps_the_others(spark, tmp_path):
     sinks.write_bars(spark.createDataFrame([("A", day, 9.0, 9.0, 9.0, 9.0, 9.0, 9, 9)], BARS), out)
     got = sorted(collect(sinks.read_bars(spark, out)))
     assert [(r[0], r[5]) for r in got] == [("A", 9.0), ("B", 2.0)]
+
+
+def test_bar_csvs_with_extra_columns_and_odd_dates(spark, tmp_path):
+    configure(spark)
+    wide = ",".join(f"x{i}" for i in range(30))
+    (tmp_path / "A.csv").write_text(f"{wide},trade_date,close,change\n{',' * 29},2024-12-04,1.5,7\n{',' * 29},2024-12-0499,2.5,7\n")
+    got = sorted(collect(sinks.read_bars(spark, str(tmp_path))), key=str)
+    empty = (None,) * 3
+    assert sorted(got, key=lambda r: r[5]) == [("A", dt.date(2024, 12, 4), *empty, 1.5, *empty), ("A", None, *empty, 2.5, *empty)]
+    (tmp_path / "B.csv").write_text("1,2,3\n")
+    with pytest.raises(Exception, match="no header"):
+        sinks.read_bars(spark, str(tmp_path)).collect()
+
+
+def test_single_csv_is_one_ordered_file_with_blank_nulls(spark, tmp_path):
+    universe = [("B", "b", 5, None, None, "no"), ("A", "a", 5, dt.date(2020, 1, 1), None, "yes"), ("C", "c", 9, None, None, "yes")]
+    sinks.write_universe(spark.createDataFrame(universe, UNIVERSE).repartition(3), str(tmp_path / "u"))
+    (file,) = (tmp_path / "u").glob("part-*")
+    assert file.read_text().splitlines() == [
+        "ticker,relative_path,rows,start_date,end_date,include", "C,c,9,,,yes", "A,a,5,2020-01-01,,yes", "B,b,5,,,no"]
+
+
+def test_an_empty_run_keeps_the_earlier_panel(spark, tmp_path):
+    configure(spark)
+    payload = [("A.N0000.json", None, len(RECORDS), RECORDS)]
+    payloads = spark.createDataFrame(payload, PAYLOADS)
+    layout = jobs.Layout(str(tmp_path / "run"))
+    jobs.raw_to_returns(spark, payloads, layout, min_rows=1, latest_start=None)
+    with pytest.raises(RuntimeError, match="no data"):
+        jobs.raw_to_returns(spark, payloads, layout, min_rows=2, latest_start=None)
+    assert spark.read.parquet(layout.panel).count() == 1
+    report = spark.read.csv(f"{layout.reports}/rows_per_ticker.csv", header=True)
+    assert collect(report) == [("A.N0000", "1")]
