@@ -66,17 +66,6 @@ def unwrap(wrapped: Column) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def strict_parse(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON value, else null.
-
-    Only JSON white space may surround the value. Duplicate keys keep the last value when
-    ``spark.sql.variant.allowDuplicateKeys`` is on (see :mod:`closeline.session`). For
-    large texts prefer staging :func:`parse_wrapped` as a column and applying
-    :func:`unwrap` to it.
-    """
-    return unwrap(parse_wrapped(text))
-
-
 def json_kind(text: Column, value: Column) -> Column:
     """'array', 'object', 'string', 'number', 'boolean' or 'null' for a strictly parsed
     text (``value`` non-null), else null. Read from the first character after leading

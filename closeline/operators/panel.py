@@ -44,16 +44,3 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         raise RuntimeError(f"{what} is empty")
     return df
-
-
-def bar_history(bars: DataFrame) -> DataFrame:
-    """A manifest-shaped history per ticker from its bars: rows is the bar count, start
-    and end the first and last trade date. Lets the selection rules run on bars that
-    did not come from profiled files."""
-    return bars.groupBy("ticker").agg(
-        F.lit(None).cast("string").alias("relative_path"),
-        F.lit("has_data").alias("status"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.min("trade_date").alias("start_date"),
-        F.max("trade_date").alias("end_date"),
-    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline.functions.text import file_name, ticker_from_path as ticker_of
+from closeline.operators import market as mkt
 from closeline.operators import normalize as norm
 from closeline.operators import panel as pan
 from closeline.operators import profile as prof
@@ -480,3 +481,60 @@ def feed_file_agreement(spark: SparkSession, folder: str) -> DataFrame:
     unique = feed.feed_unique_lines(read_quote_lines(spark, folder))
     latest = feed.latest_bars(feed.feed_bars(feed.classify_feed(unique)))
     return rep.feed_file_agreement(_bars(spark, folder), latest)
+
+
+# --- market reports -------------------------------------------------------------------
+
+
+def _local_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return norm.normalize_bars(_payloads(spark, folder), EXCHANGE_OFFSET_MINUTES)
+
+
+def _selected_local_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars in exchange time of the tickers that a full run over the raw files selects."""
+    return pan.assemble_panel(_local_bars(spark, folder), universe_from_payloads(spark, folder))
+
+
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the longest gap between bars and the number of gaps over 30 days."""
+    return mkt.bar_gaps(_bars(spark, folder))
+
+
+def bar_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, bars with missing, zero or contradictory prices or without volume."""
+    return mkt.bar_quality(_bars(spark, folder))
+
+
+def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker, the market's trading days that it missed between its first and last bar."""
+    return mkt.missing_sessions(_local_bars(spark, folder))
+
+
+def consolidated_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump files and feed merged into one bar per ticker and trading day."""
+    unique = feed.feed_unique_lines(read_quote_lines(spark, folder))
+    latest = feed.latest_bars(feed.feed_bars(feed.classify_feed(unique, EXCHANGE_OFFSET_MINUTES)))
+    return mkt.merge_histories(_local_bars(spark, folder), latest)
+
+
+def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged daily history condensed to months."""
+    return mkt.monthly_bars(consolidated_panel(spark, folder))
+
+
+def market_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trading day, the selected tickers' number, turnover and returns."""
+    return mkt.market_days(_selected_local_bars(spark, folder))
+
+
+def market_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selected ticker's returns regressed on the market's."""
+    return mkt.market_model(_selected_local_bars(spark, folder))
+
+
+def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and trade date, how late the first and the winning message arrived."""
+    configure(spark)
+    unique = feed.feed_unique_lines(read_quote_lines(spark, folder))
+    classified = feed.classify_feed(unique, session_offset=EXCHANGE_OFFSET_MINUTES)
+    return mkt.feed_lateness(classified.where(F.col("reason").isNull()), EXCHANGE_OFFSET_MINUTES)

@@ -38,7 +38,6 @@ VOLUME_FIELDS = {"share_volume": "shareVolume", "trade_volume": "tradeVolume"}
 # Columns after trade_date that break ties between bars of the same date, in order.
 TIE_BREAK_COLUMNS = ["open", "high", "low", "close", "turnover", "share_volume", "trade_volume"]
 
-RETURN_COLUMNS = ["close_pct_return", "close_log_return"]
 
 MANIFEST_COLUMNS = [
     "ticker",
@@ -52,8 +51,6 @@ MANIFEST_COLUMNS = [
 
 UNIVERSE_COLUMNS = ["ticker", "relative_path", "rows", "start_date", "end_date", "include"]
 
-# File statuses a profile can assign.
-STATUSES = ["error", "empty_file", "invalid_json", "empty_array", "has_data"]
 
 PAYLOADS = StructType(
     [
@@ -147,10 +144,8 @@ __all__ = [
     "MANIFEST_TEXT",
     "PAYLOADS",
     "QUOTE_LINES",
-    "RETURN_COLUMNS",
     "RETURNS",
     "STAGE_COUNTS",
-    "STATUSES",
     "TIE_BREAK_COLUMNS",
     "UNIVERSE",
     "UNIVERSE_COLUMNS",
