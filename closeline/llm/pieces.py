@@ -25,7 +25,9 @@ MODEL_NAME = "piece_bpe_32k.model"
 # How far an unknown character scores below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 # Words whose segmentation a task remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
+# Text that is segmented at once; a lattice takes many times the memory of its words.
+ENCODED_BYTES = 1 << 20
 _WORD = re.compile(rb" *[^ ]+| +")
 
 
@@ -140,7 +142,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text:
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids = encoder.encode(as_bytes(batch, "text"))
             lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
