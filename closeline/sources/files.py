@@ -28,6 +28,13 @@ def _qualified_root(spark: SparkSession, root: str) -> str:
     return unquote(urlparse(fs.makeQualified(path).toUri().toString()).path).rstrip("/")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
 def read_dump(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as (relative_path, modified_at, filesize_bytes, content),
     zero-byte files included with empty content."""

@@ -29,6 +29,7 @@ from closeline.operators.staging import spread
 from closeline.operators.profile import date_coverage, parse_payloads, scan_payloads
 from closeline.schemas import BAR_COLUMNS, MANIFEST, MANIFEST_COLUMNS, PAYLOADS
 from closeline.session import configure
+from closeline.sources.files import is_file
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 MANIFEST_LOG = StructType(MANIFEST.fields + [StructField("modified_at", TimestampType())])
@@ -51,7 +52,7 @@ def read_payload_stream(
     reader = spark.readStream.schema(PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(source):
+    if is_file(spark, source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)
