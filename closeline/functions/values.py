@@ -107,9 +107,11 @@ def millis_to_date(ms: Column, offset_minutes: int = 0) -> Column:
 def to_double(value: Column, text: Column) -> Column:
     """A JSON number as a double; a string spelling a decimal number as that number;
     null for anything else (absent, null, booleans, arrays, objects, other text).
-    NaN results are null."""
+    NaN results are null. An infinite number and the string "Infinity" have the same JSON
+    text, so their variant type tells them apart."""
     as_string = F.try_variant_get(value, "$", "string")
-    number = F.when(is_number_text(text), F.try_variant_get(value, "$", "double")).when(
+    infinite = text.isin('"Infinity"', '"-Infinity"') & (F.schema_of_variant(value) == "DOUBLE")
+    number = F.when(is_number_text(text) | infinite, F.try_variant_get(value, "$", "double")).when(
         is_string_text(text) & as_string.rlike(DECIMAL_TEXT), as_string.try_cast("double")
     )
     return F.nanvl(number, F.lit(None).cast("double"))

@@ -57,6 +57,7 @@ CASES = [
     (('[{"tradeDate":%d,"close":1,"tradeVolume":"12","shareVolume":99999999999999999999}]' % T).encode(), "has_data", 1, DAY, 1),
     (b'[{"tradeDate":-86400001,"close":1}]', "has_data", 1, dt.date(1969, 12, 30), 1),
     (('[{"tradeDate":%d,"close":1e3,"open":-0.0,"turnover":"1E+2"}]' % T).encode(), "has_data", 1, DAY, 1),
+    (('[{"tradeDate":%d,"close":Infinity,"open":-Infinity,"high":"Infinity","low":1e999,"turnover":NaN}]' % T).encode(), "has_data", 1, DAY, 1),
     (None, "error", 0, None, 0),
 ]
 
