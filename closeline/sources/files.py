@@ -4,7 +4,8 @@
 bytes, but skips zero-byte files, which the profile must still report as
 ``empty_file``. The file listing Spark builds for the scan does name them, so they are
 found as listed paths without a scanned row (an anti join) and added back with empty
-content. Paths become root-relative with ``/`` separators.
+content. Files that cannot be read can be kept in the same way, with null content. Paths
+become root-relative with ``/`` separators.
 
 The listing itself is Spark's: its file index lists the root on the driver, as every
 file source does. A very large dump is best landed in folders and ingested
@@ -35,11 +36,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(target) and fs.getFileStatus(target).isFile()
 
 
-def read_dump(spark: SparkSession, root: str) -> DataFrame:
+def read_dump(spark: SparkSession, root: str, keep_unreadable: bool = False) -> DataFrame:
     """Every file below ``root`` as (relative_path, modified_at, filesize_bytes, content),
-    zero-byte files included with empty content."""
+    zero-byte files included with empty content.
+
+    A file that cannot be read fails the job. With ``keep_unreadable`` it becomes a row with
+    null content instead, which the profile reports as ``error``. Finding those files takes
+    a second pass over the contents, so write the result to a table before using it twice.
+    """
     base = _qualified_root(spark, root)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    scan = reader.option("ignoreCorruptFiles", str(keep_unreadable).lower()).load(root)
     prefix_length = len(base) + 2
     local_path = F.regexp_replace(F.col("path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     read = scan.select(
@@ -53,10 +60,14 @@ def read_dump(spark: SparkSession, root: str) -> DataFrame:
     if not relative:
         return read.select(*[F.col(f.name).cast(f.dataType) for f in PAYLOADS.fields])
     names = spark.createDataFrame(relative, "relative_path string")
-    empty = names.join(read.select("relative_path"), "relative_path", "left_anti").select(
+    # Without the content column, Spark lists the files and opens none of them.
+    opened = read.where(F.col("content").isNotNull()) if keep_unreadable else read
+    details = read.select("relative_path", "modified_at", "filesize_bytes")
+    missing = names.join(opened.select("relative_path"), "relative_path", "left_anti")
+    unread = missing.join(details, "relative_path", "left").select(
         "relative_path",
-        F.lit(None).cast("timestamp").alias("modified_at"),
-        F.lit(0).cast("bigint").alias("filesize_bytes"),
-        F.lit(b"").cast("binary").alias("content"),
+        "modified_at",
+        F.coalesce("filesize_bytes", F.lit(0)).alias("filesize_bytes"),
+        F.when(F.col("filesize_bytes").isNull(), F.lit(b"")).alias("content"),
     )
-    return read.unionByName(empty).select(*[F.col(f.name).cast(f.dataType) for f in PAYLOADS.fields])
+    return read.unionByName(unread).select(*[F.col(f.name).cast(f.dataType) for f in PAYLOADS.fields])

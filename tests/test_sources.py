@@ -49,6 +49,25 @@ def test_dump_folder_reads_every_file_including_empty_ones(spark, tmp_path):
     assert {m[1]: m[2] for m in manifest}["dl00/has_data/B.N0000.json"] == "empty_file"
 
 
+def test_unreadable_file_becomes_an_error_row(spark, tmp_path):
+    configure(spark)
+    files = make_dump(str(tmp_path / "dump"))
+    name = next(rel for rel, data in files.items() if data and rel.endswith(".json"))
+    folder, base = os.path.split(str(tmp_path / "dump" / name))
+    # A checksum made up for the test, which the file's bytes don't match.
+    with open(os.path.join(folder, f".{base}.crc"), "wb") as handle:
+        handle.write(b"crc\0" + (512).to_bytes(4, "big") + b"\0\0\0\1" * (len(files[name]) // 512 + 1))
+    root = str(tmp_path / "dump")
+    got = {r.relative_path: (r.filesize_bytes, r.content and bytes(r.content)) for r in read_dump(spark, root, True).collect()}
+    expected = {rel: (len(data), data) for rel, data in files.items()} | {name: (len(files[name]), None)}
+    assert {rel: (size, data or None) for rel, (size, data) in got.items()} == {
+        rel: (size, data or None) for rel, (size, data) in expected.items()}
+    status = {m[1]: m[2] for m in collect(prof.build_manifest(read_dump(spark, root, True)))}
+    assert status[name] == "error" and status["dl00/has_data/B.N0000.json"] == "empty_file"
+    with pytest.raises(Exception, match="(?i)checksum"):
+        read_dump(spark, root).collect()
+
+
 def test_bar_csvs_bind_columns_by_header(spark, tmp_path):
     configure(spark)
     folder = tmp_path / "normalized"
