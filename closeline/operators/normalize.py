@@ -39,15 +39,18 @@ def kept_bars(projected: DataFrame) -> DataFrame:
     return projected.where(F.col("has_date") & F.col("has_close"))
 
 
-def bars_from_files(payloads: DataFrame, files: DataFrame, offset_minutes: int = 0) -> DataFrame:
+def bars_from_files(
+    payloads: DataFrame, files: DataFrame, offset_minutes: int = 0, keys: tuple[str, ...] = ("relative_path",)
+) -> DataFrame:
     """Bars of the given files, keeping relative_path.
 
     ``files`` holds (relative_path, ticker) of the files to normalize; its ticker names
     the bars. ``payloads`` must hold relative_path, filesize_bytes and content. The files
-    are taken as named, whatever their extension: the caller decides which to read.
+    are taken as named, whatever their extension: the caller decides which to read. Where
+    payloads hold several versions of a path, ``keys`` names the columns that tell them apart.
     """
-    side, _ = checked_side(files.select("relative_path", "ticker"))
-    chosen = payloads.drop("ticker").join(side, "relative_path")
+    side, _ = checked_side(files.select(*keys, "ticker"))
+    chosen = payloads.drop("ticker").join(side, list(keys))
     return kept_bars(project_bars(explode_records(parse_payloads(chosen)), offset_minutes))
 
 

@@ -5,15 +5,16 @@ The payload files arrive as a stream (new files in modification order). Every
 micro-batch appends, under ``batch_id=<id>``:
 
 * ``manifest``: the profile row of each new file (with its modified_at);
-* ``bars``: the bars of each ticker's newest usable file in the batch, with its path.
+* ``bars``: the bars of each ticker's newest usable file in the batch.
 
 A ticker's current bars come from its newest usable file overall, the greatest
 (modified_at, relative_path) among has_data manifest rows; :func:`read_current_bars`
-keeps the logged bars of exactly that file. A newer file therefore replaces all earlier
-bars of its ticker even when it has fewer, or none, and a file that is not usable never
-removes bars. Writes overwrite their batch folder, so a batch replayed after a failure
-is applied once; the stream checkpoint makes a restart resume after the last finished
-batch.
+keeps the bars that the batch of exactly that file logged. A newer file therefore replaces
+all earlier bars of its ticker even when it has fewer, or none, and a file that is not
+usable never removes bars. A path that lands again is a newer version of its file: the
+manifest keeps the newest version only, and an exact copy changes nothing. Writes overwrite
+their batch folder, so a batch replayed after a failure is applied once; the stream
+checkpoint makes a restart resume after the last finished batch.
 """
 
 from __future__ import annotations
@@ -27,22 +28,27 @@ from closeline.operators.joins import checked_side
 from closeline.operators.normalize import bars_from_files
 from closeline.operators.staging import spread
 from closeline.operators.profile import date_coverage, parse_payloads, scan_payloads
-from closeline.schemas import BAR_COLUMNS, MANIFEST, MANIFEST_COLUMNS, PAYLOADS
+from closeline.schemas import BAR_COLUMNS, BARS, MANIFEST, MANIFEST_COLUMNS, PAYLOADS
 from closeline.session import configure
 from closeline.sources.files import is_file
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-MANIFEST_LOG = StructType(MANIFEST.fields + [StructField("modified_at", TimestampType())])
+BATCH = StructField("batch_id", LongType())
+MANIFEST_LOG = StructType([*MANIFEST.fields, StructField("modified_at", TimestampType()), BATCH])
+BAR_LOG = StructType([*BARS.fields, BATCH])
 
 
 def newest_usable(files: DataFrame) -> DataFrame:
-    """Per ticker, the has_data file with the greatest (modified_at, relative_path)."""
-    rank = F.struct("modified_at", "relative_path")
-    return (
-        files.where(F.col("status") == "has_data")
-        .groupBy("ticker")
-        .agg(F.max_by("relative_path", rank).alias("relative_path"))
-    )
+    """Per ticker, the has_data file with the greatest (modified_at, relative_path), and the
+    last batch that held it."""
+    newest = F.max(F.struct("modified_at", "relative_path", "batch_id")).alias("newest")
+    return files.where(F.col("status") == "has_data").groupBy("ticker").agg(newest).select("ticker", "newest.*")
+
+
+def file_versions(batch: DataFrame) -> DataFrame:
+    """The batch's files, exact copies once. A file without a time counts as the oldest."""
+    dated = batch.withColumn("modified_at", F.coalesce("modified_at", F.timestamp_seconds(F.lit(0))))
+    return spread(dated).dropDuplicates(["relative_path", "modified_at"])
 
 
 def read_payload_stream(
@@ -63,7 +69,7 @@ def ingest_batch_writer(out_root: str, offset_minutes: int = 0):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
-        payloads = spread(batch).persist()
+        payloads = file_versions(batch).persist()
         try:
             parsed = parse_payloads(scan_payloads(payloads))
             carried = ["ticker", "status", "rows", "filesize_bytes", "modified_at"]
@@ -71,11 +77,9 @@ def ingest_batch_writer(out_root: str, offset_minutes: int = 0):
             manifest = profiled.select(*MANIFEST_COLUMNS, "modified_at")
             manifest.write.mode("overwrite").parquet(f"{out_root}/manifest/batch_id={batch_id}")
             logged = batch.sparkSession.read.parquet(f"{out_root}/manifest/batch_id={batch_id}")
-            candidates = newest_usable(logged)
-            bars = bars_from_files(payloads, candidates, offset_minutes)
-            bars.select("relative_path", *BAR_COLUMNS).write.mode("overwrite").parquet(
-                f"{out_root}/bars/batch_id={batch_id}"
-            )
+            newest = newest_usable(logged.withColumn("batch_id", F.lit(batch_id)))
+            bars = bars_from_files(payloads, newest, offset_minutes, ("relative_path", "modified_at"))
+            bars.select(*BAR_COLUMNS).write.mode("overwrite").parquet(f"{out_root}/bars/batch_id={batch_id}")
         finally:
             payloads.unpersist()
 
@@ -109,13 +113,15 @@ def run_incremental_ingest(
 
 
 def read_current_manifest(spark: SparkSession, out_root: str) -> DataFrame:
-    """The manifest over every file ingested so far."""
-    return spark.read.schema(MANIFEST_LOG).parquet(f"{out_root}/manifest").select(*MANIFEST_COLUMNS)
+    """The manifest over every file ingested so far, one row for the newest version of each."""
+    manifest = spark.read.schema(MANIFEST_LOG).parquet(f"{out_root}/manifest")
+    newest = F.max_by(F.struct(*MANIFEST_COLUMNS), F.struct("modified_at", "batch_id")).alias("newest")
+    return manifest.groupBy("relative_path").agg(newest).select("newest.*")
 
 
 def read_current_bars(spark: SparkSession, out_root: str) -> DataFrame:
     """Each ticker's bars from its newest usable file."""
     manifest = spark.read.schema(MANIFEST_LOG).parquet(f"{out_root}/manifest")
     current, _ = checked_side(newest_usable(manifest))
-    bars = spark.read.parquet(f"{out_root}/bars")
-    return bars.join(current, ["ticker", "relative_path"], "left_semi").select(*BAR_COLUMNS)
+    bars = spark.read.schema(BAR_LOG).parquet(f"{out_root}/bars")
+    return bars.join(current, ["ticker", "batch_id"], "left_semi").select(*BAR_COLUMNS)

@@ -107,3 +107,29 @@ def test_newer_file_replaces_all_bars_even_when_empty(spark, tmp_path):
     spark.createDataFrame(rows2, PAYLOADS).write.parquet(os.path.join(landing, "two"))
     ingest.run_incremental_ingest(spark, os.path.join(landing, "*"), out)
     assert collect(ingest.read_current_bars(spark, out)) == []
+
+
+def test_a_path_that_lands_again_replaces_its_earlier_version(spark, tmp_path):
+    configure(spark)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    bar = '{"tradeDate":%d,"close":1}'
+
+    def download(folder, day, bars, copies=1):
+        data = ("[" + ",".join(bar % (1733337000000 + i * 86_400_000) for i in range(bars)) + "]").encode()
+        row = ("a/Y.N0000.json", day and dt.datetime(2025, 12, day), len(data), bytearray(data))
+        spark.createDataFrame([row] * copies, PAYLOADS).write.parquet(os.path.join(landing, folder))
+
+    def current():
+        ingest.run_incremental_ingest(spark, os.path.join(landing, "*"), out)
+        manifest = collect(ingest.read_current_manifest(spark, out))
+        return len(collect(ingest.read_current_bars(spark, out))), len(manifest)
+
+    download("undated", None, 4)
+    assert current() == (4, 1)
+    download("first", 20, 2)
+    download("second", 21, 3, copies=2)
+    assert current() == (3, 1)
+    download("second-again", 21, 3)
+    assert current() == (3, 1)
+    download("late", 19, 5)
+    assert current() == (3, 1)
