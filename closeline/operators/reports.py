@@ -4,10 +4,14 @@ an ingest. None of them change the data they describe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closeline.operators.joins import checked_side
+from closeline.operators.normalize import bars_from_files
+from closeline.operators.panel import included_tickers
+from closeline.operators.profile import parse_payloads, scan_payloads
+from closeline.operators.selection import has_data_lines
 from closeline.schemas import BAR_COLUMNS
 
 
@@ -147,3 +151,75 @@ def feed_file_agreement(file_bars: DataFrame, latest_feed_bars: DataFrame) -> Da
         "file_max_close",
         F.coalesce(agrees, F.lit(False)).alias("agrees"),
     )
+
+
+def ticker_outcomes(manifest: DataFrame, skipped: DataFrame, bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """What a run over ``manifest`` made of each ticker, and where a ticker was lost.
+
+    ``skipped`` holds the (ticker, relative_path) lines whose file gave no record list. outcome,
+    first that applies: 'unreadable' (all files skipped), 'no_bars', 'not_selected', else
+    'in_panel'. Lines written twice count once.
+    """
+    listed = has_data_lines(manifest).select("ticker", "relative_path").distinct()
+    lost = skipped.select("ticker", "relative_path", F.lit(True).alias("_skipped"))
+    files = listed.join(lost, ["ticker", "relative_path"], "left").groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("files_listed"), F.count("_skipped").alias("files_skipped")
+    )
+    written = bars.groupBy("ticker").agg(F.count(F.lit(1)).alias("_written"))
+    chosen = included_tickers(universe).withColumn("_included", F.lit(True))
+    bars_written = F.coalesce("_written", F.lit(0).cast("bigint"))
+    included = F.coalesce("_included", F.lit(False))
+    outcome = (
+        F.when(F.col("files_skipped") == F.col("files_listed"), "unreadable")
+        .when(bars_written == 0, "no_bars")
+        .when(~included, "not_selected")
+        .otherwise("in_panel")
+    )
+    return files.join(written, "ticker", "left").join(chosen, "ticker", "left").select(
+        "ticker",
+        "files_listed",
+        "files_skipped",
+        bars_written.alias("bars_written"),
+        included.alias("included"),
+        outcome.alias("outcome"),
+    )
+
+
+def download_changes(payloads: DataFrame, offset_minutes: int = 0) -> DataFrame:
+    """What each later has_data file of a ticker changed against the one before it.
+
+    Files are ordered by modified_at, then path. Counts trade dates that only the newer file
+    has, that only the earlier one has, and that both have with other sets of closes, null
+    being a value. Repeated records change nothing, and a file without bars has no dates.
+    """
+    order = Window.partitionBy("ticker").orderBy("modified_at", "relative_path")
+    usable = parse_payloads(scan_payloads(payloads)).where(F.col("status") == "has_data")
+    neighbours = usable.select(
+        "ticker",
+        "relative_path",
+        F.lag("relative_path").over(order).alias("previous_path"),
+        F.lead("relative_path").over(order).alias("next_path"),
+    )
+    files, _ = checked_side(neighbours.where("previous_path is not null or next_path is not null"))
+    closes = (
+        bars_from_files(payloads, files, offset_minutes)
+        .groupBy("relative_path", "trade_date")
+        .agg(F.sort_array(F.collect_set(F.struct("close"))).alias("closes"))
+    )
+    # Each file's dates take part twice: as the newer side of its own row and as the earlier side of the next.
+    sides = F.array(
+        F.struct(F.col("relative_path").alias("path"), F.col("closes").alias("new"), F.lit(None).alias("old")),
+        F.struct(F.col("next_path").alias("path"), F.lit(None).alias("new"), F.col("closes").alias("old")),
+    )
+    dated = closes.join(files, "relative_path").select("trade_date", F.inline(sides)).where("path is not null")
+    days = dated.groupBy("path", "trade_date").agg(
+        F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old")
+    )
+    changes = days.groupBy(F.col("path").alias("relative_path")).agg(
+        F.count_if(F.col("old").isNull()).alias("days_added"),
+        F.count_if(F.col("new").isNull()).alias("days_lost"),
+        F.count_if(F.col("new") != F.col("old")).alias("closes_restated"),
+    )
+    compared = files.where("previous_path is not null").join(changes, "relative_path", "left")
+    counts = ["days_added", "days_lost", "closes_restated"]
+    return compared.select("relative_path", "ticker", "previous_path", *counts).fillna(0, counts)

@@ -469,12 +469,22 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_current_bars(spark, out)
 
 
-
 def manifest_unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
     """has_data lines of the given manifest whose file is missing or has no record list."""
     return norm.unmatched_manifest_lines(_payloads(spark, folder), _typed_manifest(spark, folder))
 
 
+def run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What a run over the given manifest made of each ticker, and where it was lost."""
+    layout = jobs.Layout(run_dir(spark, "run_report"))
+    return jobs.run_from_manifest(spark, _payloads(spark, folder), _typed_manifest(spark, folder), layout)
+
+
+def download_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days added, days lost and closes restated by each newer download of a ticker."""
+    return rep.download_changes(_payloads(spark, folder), EXCHANGE_OFFSET_MINUTES)
+
+
 def feed_file_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Ticker dates covered by both the feed and the dump files, and whether the closes agree."""
     configure(spark)

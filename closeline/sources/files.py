@@ -46,7 +46,10 @@ def read_dump(spark: SparkSession, root: str, keep_unreadable: bool = False) ->
     """
     base = _qualified_root(spark, root)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    scan = reader.option("ignoreCorruptFiles", str(keep_unreadable).lower()).load(root)
+    # A local file without read permission counts as missing.
+    for option in ("ignoreCorruptFiles", "ignoreMissingFiles"):
+        reader = reader.option(option, str(keep_unreadable).lower())
+    scan = reader.load(root)
     prefix_length = len(base) + 2
     local_path = F.regexp_replace(F.col("path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     read = scan.select(
