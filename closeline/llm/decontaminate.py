@@ -92,7 +92,7 @@ def _items_by_scan(benchmark: DataFrame, per_scan: int) -> Iterator[dict]:
     for scan in range(scans):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan)
         items = {}
-        for row in part.select("item_id", "text").distinct().collect():
+        for row in part.select(F.col("item_id").cast("string"), "text").distinct().collect():
             text = normal(row.text)
             if text.count(" ") + 1 >= MIN_WORDS:
                 items[row.item_id, text] = text
@@ -109,8 +109,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     """
     prepare(documents.sparkSession)
     rows = documents.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
-    kind, item_kind = rows.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
-    schema = f"doc_id {kind.simpleString()}, item_id {item_kind.simpleString()}, n_errors int"
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, item_id string, n_errors int"
     result = None
     for items in _items_by_scan(benchmark, items_per_scan):
         def found(batches: Iterable[pa.RecordBatch], items: dict = items) -> Iterator[pa.RecordBatch]:
@@ -124,11 +123,12 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
                         errors.append(count)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(pa.array(row, pa.int64())),
-                    "item_id": pa.array(item), "n_errors": pa.array(errors, pa.int32())})
+                    "item_id": pa.array(item, pa.string()), "n_errors": pa.array(errors, pa.int32())})
 
         part = rows.mapInArrow(found, schema)
         result = part if result is None else result.union(part)
-    return documents.sparkSession.createDataFrame([], schema) if result is None else result
+    result = documents.sparkSession.createDataFrame([], schema) if result is None else result
+    return result.withColumn("item_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,

@@ -59,3 +59,17 @@ def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_items(docs, bench).count() == 0
     assert remove_contaminated(spark.createDataFrame([(1, "a")], "doc_id long, text string"), bench).count() == 1
+
+
+def test_batches_without_a_hit_between_others(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        texts = ["nothing", ITEMS[1][1], None, "nothing", ITEMS[1][1]]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        bench = spark.createDataFrame([ITEMS[1]], "item_id int, text string")
+        found = find_items(docs, bench)
+        assert sorted(map(tuple, found.collect())) == [(1, 2, 0), (4, 2, 0)]
+        assert found.schema["item_id"].dataType == bench.schema["item_id"].dataType
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
