@@ -88,9 +88,11 @@ def _word_scores(words: DataFrame, vocabulary: Vocabulary, total: int, distinct:
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = np.exp(vocabulary.lattice([b" " + word for word in batch.column("word").to_pylist()]).log_likelihoods())
-            counts = batch.column("n").to_numpy()
-            score = np.log10(np.maximum(counts + share * spelled, 1e-300) / (total + share))
+            spelled = vocabulary.lattice([b" " + word for word in batch.column("word").to_pylist()]).log_likelihoods()
+            with np.errstate(divide="ignore"):
+                counts = np.log(batch.column("n").to_numpy())
+            # The probability of a long unseen word is too small for a float; its logarithm is not.
+            score = (np.logaddexp(counts, np.log(share) + spelled) - np.log(total + share)) / np.log(10)
             blocks = batch.column("blocks")
             row = pa.array(np.repeat(np.arange(len(blocks)), blocks.value_lengths().to_numpy()))
             yield pa.RecordBatch.from_arrays(

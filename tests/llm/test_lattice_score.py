@@ -58,5 +58,14 @@ def test_counts_and_scores(spark, vocabulary, monkeypatch, block_bytes):
     assert found[5] < found[None]
 
 
+def test_long_unseen_words_score_by_their_length(spark, vocabulary):
+    texts = ["the cat", *("\U0001F9FF" * length for length in (50, 100, 5000))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.score for row in lattice_score.score_texts(table, F.col("doc_id") == 0, vocabulary).collect()}
+    assert found[1] < -310
+    assert found[2] == pytest.approx(2 * found[1], rel=0.05)
+    assert found[3] == pytest.approx(100 * found[1], rel=0.05)
+
+
 def test_empty_table(spark, vocabulary):
     assert lattice_score.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True), vocabulary).count() == 0
