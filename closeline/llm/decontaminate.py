@@ -3,13 +3,14 @@
 An item with a budget of k errors is cut into k + 1 pieces. Wherever the item occurs with
 at most k errors, at least one piece is untouched. So an Aho-Corasick automaton looks for
 all pieces exactly, and only around its hits is the edit distance computed, by Myers'
-bit-parallel method.
+bit-parallel method. Short items count only where they stand unchanged as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
 import pyarrow as pa
@@ -20,10 +21,16 @@ from closeline.llm.texts import prepare, read_texts, slices
 
 # Errors allowed per character of an item.
 ERROR_RATE = 0.05
-# Items with fewer words say too little to be traced.
+# Items with fewer words and characters are found only unchanged and as whole words.
 MIN_WORDS = 5
+MIN_CHARS = 20
+# A document is dropped for an item of MIN_WORDS words or so many characters. Shorter ones,
+# such as a name or "yes", stand in many documents that never saw the benchmark.
+TELLING_CHARS = 40
 # Items that one scan of the documents looks for; more items take more scans.
 ITEMS_PER_SCAN = 20_000
+# Characters of scripts without spaces between words: Thai to Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normal(text: str | None) -> str:
@@ -31,6 +38,23 @@ def normal(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def is_short(item: str) -> bool:
+    return item.count(" ") + 1 < MIN_WORDS and len(item) < MIN_CHARS
+
+
+def is_telling(item: str) -> bool:
+    """Whether a document that holds the normal text ``item`` most likely has it from the benchmark.
+
+    A character of a script without spaces says about as much as three others."""
+    return item.count(" ") + 1 >= MIN_WORDS or len(item) + 2 * len(_UNSPACED.findall(item)) >= TELLING_CHARS
+
+
+def _within_word(text: str, place: int) -> bool:
+    """Whether ``place`` lies between two characters of one word."""
+    around = text[place - 1:place + 1] if place else ""
+    return len(around) == 2 and around.isalnum() and not _UNSPACED.search(around)
+
+
 def edit_distance_within(item: str, text: str) -> int:
     """The least edit distance between ``item`` and any part of ``text``."""
     if item in text:
@@ -59,7 +83,8 @@ class ItemFinder:
     """Looks for items, given as {id: normal text}, in normal texts."""
 
     def __init__(self, items: dict, error_rate: float):
-        self.items = [(key, text, int(error_rate * len(text))) for key, text in items.items()]
+        self.items = [(key, text, 0 if is_short(text) else int(error_rate * len(text))) for key, text in items.items()]
+        self.short = [is_short(text) for text in items.values()]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -81,20 +106,24 @@ class ItemFinder:
                     continue
                 tried.add((number, start))
                 _, item, budget = self.items[number]
+                if self.short[number]:
+                    if not _within_word(text, start) and not _within_word(text, last + 1):
+                        found[number] = 0
+                    continue
                 errors = edit_distance_within(item, text[max(0, start - budget):start + len(item) + budget])
                 if errors <= budget:
                     found[number] = min(errors, found.get(number, errors))
         return found
 
 
-def _items_by_scan(benchmark: DataFrame, per_scan: int) -> Iterator[dict]:
+def _items_by_scan(benchmark: DataFrame, per_scan: int, wanted: Callable[[str], bool] = bool) -> Iterator[dict]:
     scans = -(-benchmark.count() // per_scan)
     for scan in range(scans):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan)
         items = {}
         for row in part.select(F.col("item_id").cast("string"), "text").distinct().collect():
             text = normal(row.text)
-            if text.count(" ") + 1 >= MIN_WORDS:
+            if text and wanted(text):
                 items[row.item_id, text] = text
         if items:
             yield items
@@ -104,8 +133,9 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
                items_per_scan: int = ITEMS_PER_SCAN) -> DataFrame:
     """(doc_id, item_id, n_errors) for each benchmark item that a document holds.
 
-    Case and white space don't count. Null texts hold nothing, and null, empty or very short
-    items are not looked for. Each row of ``documents`` is searched by itself.
+    Case and white space don't count. Null texts hold nothing, and null or empty items are not
+    looked for. Short items count only as whole words without an error. Each row of
+    ``documents`` is searched by itself.
     """
     prepare(documents.sparkSession)
     rows = documents.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
@@ -133,10 +163,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
                         items_per_scan: int = ITEMS_PER_SCAN) -> DataFrame:
-    """The documents, unchanged, that hold no benchmark item."""
+    """The documents, unchanged, that hold no benchmark item long enough to be telling."""
     prepare(documents.sparkSession)
     kept = documents
-    for items in _items_by_scan(benchmark, items_per_scan):
+    for items in _items_by_scan(benchmark, items_per_scan, is_telling):
         def clean(batches: Iterable[pa.RecordBatch], items: dict = items) -> Iterator[pa.RecordBatch]:
             finder = ItemFinder(items, error_rate)
             for batch in slices(batches, "text"):

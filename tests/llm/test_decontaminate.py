@@ -55,6 +55,17 @@ def test_finds_changed_items_as_brute_force_does(spark):
         assert sorted((str(r.doc_id) for r in kept.collect())) == sorted(str(d) for d, _ in docs if d not in bad)
 
 
+def test_items_without_spaces_and_short_items(spark):
+    items = {1: "水在海平面的沸点是多少摄氏度，为什么？", 2: "น้ำเดือดที่อุณหภูมิกี่องศาเซลเซียส", 3: "Mount Everest", 4: "北京", 5: "international space station"}
+    docs = {1: f"问题：{items[1]}答案", 2: f"ถาม{items[2]}ตอบ", 3: "On mount\nEverest.", 4: "我住在北京市", 5: "mount everests",
+            6: "amount everest", 7: "mount everes", 8: "an international spce station", 9: "Everests, then Mount Everest"}
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    expected = [(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 0), (8, 5, 1), (9, 3, 0)]
+    assert sorted(map(tuple, find_items(table, bench).collect())) == expected
+    assert sorted(row.doc_id for row in remove_contaminated(table, bench).collect()) == [3, 4, 5, 6, 7, 8, 9]
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert find_items(docs, bench).count() == 0
