@@ -1,7 +1,8 @@
 """Score texts for toxicity with a gap-tolerant string kernel and a linear support vector machine.
 
 Two words are alike if they share subsequences of four characters, even with characters
-between them, so ``id-iot`` and ``idxiot`` still look like ``idiot``. Landmarks are word parts
+between them, so ``id-iot`` and ``idxiot`` still look like ``idiot``. Neighbouring words of one
+or two characters are also compared as joined, for ``i d i o t``. Landmarks are word parts
 that labelled toxic texts hold far more often than others. A text's kernel row adds up its
 words' matches with each landmark. The Nystroem method turns the row into features for the machine.
 """
@@ -39,6 +40,10 @@ ENOUGH = 4
 KNOWN_WORDS = 400_000
 TOXIC_SCORE = 0.7
 _JOINED = re.compile(r"[^\w\n]+|_+")
+_SHORT_WORDS = re.compile(r"(?<!\S)\S{1,2}(?:\s+\S{1,2}(?!\S))++")
+# Joined words are compared in parts of so many characters. Each starts halfway through the one
+# before, so that every match, at most seven characters wide, lies whole in one of them.
+JOINED_CHARS = 16
 
 
 def plain_words(words: Iterable[str]) -> list[str]:
@@ -47,6 +52,14 @@ def plain_words(words: Iterable[str]) -> list[str]:
     return [f"^{word}$" for word in joined.split("\n")]
 
 
+def joined_words(text: str) -> Iterator[str]:
+    """The runs of neighbouring words of one or two characters, without their spaces."""
+    for run in _SHORT_WORDS.findall(text):
+        letters = _JOINED.sub("", "".join(run.split()))
+        for start in range(0, max(len(letters) - JOINED_CHARS // 2, 1), JOINED_CHARS // 2):
+            yield letters[start:start + JOINED_CHARS]
+
+
 class SubsequenceKernel:
     """The kernel between words and a list of landmarks."""
 
@@ -105,7 +118,7 @@ class TextMatches:
 
     def of(self, texts: list[str]) -> np.ndarray:
         result = np.zeros((len(texts), len(self.landmarks)), np.float32)
-        split = [set(text.split()) for text in texts]
+        split = [{*text.split(), *joined_words(text)} for text in texts]
         if len(self.seen) > KNOWN_WORDS:
             self.seen.clear()
             self.known.clear()

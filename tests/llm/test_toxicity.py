@@ -44,6 +44,13 @@ def test_gaps_and_inserted_characters(spark, model):
     assert min(found[i] for i in range(4)) > 0.5 > max(found[4], found[5])
 
 
+def test_insults_with_spaces_between_their_letters(spark, model):
+    rows = enumerate(["river n i t w i t table", "you are a b l o c k h e a d !", "you N i\nT. w i t", "ni tw it", "x " * 5000 + "n i t w i t",
+                      "it is up to me", "a b c d e f g h i j k l m n o p q r s t u v w x y z", "r i v e r"])
+    found = dict(scores(spark, model, rows))
+    assert min(found[i] for i in range(5)) > 0.5 > max(found[i] for i in range(5, 8))
+
+
 def test_odd_texts(spark, model):
     rows = [(1, None), (2, ""), (None, "nitwit"), (3, "river " * 50_000), (4, "é\U0001F600 \0"), (5, "nitwit"), (5, "nitwit")]
     found = scores(spark, model, rows)
