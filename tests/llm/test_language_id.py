@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
 from closeline.llm import language_id
 
 # Made up for the test: words joined from syllables that tell the languages apart.
@@ -40,6 +42,31 @@ def test_odd_texts_and_rejection(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["6", "6", "None"]
 
 
+# Made up for the test: letters of languages that the labelled documents don't have.
+LETTERS = {"Cyrillic": "абвгдежзийклмнопрстуфхцчшщыьэюя", "Greek": "αβγδεζηθικλμνξοπρστυφχψω", "Polish": "aeioyzzwwkłśćęąsrcnmdjpż",
+           "Finnish": "aaäiiekklttnnsuuöyvmjhpr"}
+
+
+@pytest.fixture(scope="module")
+def documents(spark):
+    return spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+
+
+def test_unlearned_languages_are_rejected_and_learned_ones_stay(spark, documents):
+    rng, odd = random.Random(4), []
+    for words in (100, 1000):
+        for letters in LETTERS.values():
+            syllables = ["".join(rng.choices(letters, k=rng.choice([1, 2, 3]))) for _ in range(60)]
+            odd.append(" ".join("".join(rng.choices(syllables, k=rng.choice([1, 2, 3]))) for _ in range(words)))
+        odd.append("".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(words)))
+    model = language_id.train(documents)
+    table = spark.createDataFrame(list(enumerate(odd)), "doc_id long, text string")
+    assert language_id.keep_known_languages(table, model).collect() == []
+    assert language_id.keep_known_languages(documents, model).count() >= 0.995 * documents.count()
+    short = documents.selectExpr("doc_id", "substr(text, 1, 40) text").where("text rlike '[a-z]{3}'")
+    assert language_id.keep_known_languages(short, model).count() >= 0.98 * short.count()
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     empty = spark.createDataFrame([], COLUMNS)
     model = language_id.train(empty)
