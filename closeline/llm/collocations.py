@@ -32,7 +32,7 @@ from closeline.session import run_dir
 MAX_WORDS = 5
 MIN_COUNT = 100
 # Text whose windows a task counts together before it passes them on.
-COUNTED_BYTES = 24 << 20
+COUNTED_BYTES = 8 << 20
 # Bits that tell frequent word pairs from rare ones: 8 MB at any size of the corpus.
 PAIR_BITS = 1 << 26
 # Bits in one row of Spark's bitmap functions.
