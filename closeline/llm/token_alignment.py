@@ -34,7 +34,7 @@ from closeline.llm.texts import as_bytes, prepare, read_texts, slices
 from closeline.session import run_dir
 
 # Text and documents of one block of the index. Bitmaps number its documents with 16 bits.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 BLOCK_DOCUMENTS = 1 << 16
 # Segments that are encoded in one call.
 JOINED_SEGMENTS = 500
