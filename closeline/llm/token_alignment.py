@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline.llm.texts import as_bytes, prepare, read_texts, slices
+from closeline.operators.joins import checked_side
 from closeline.session import run_dir
 
 # Text and documents of one block of the index. Bitmaps number its documents with 16 bits.
@@ -301,7 +302,8 @@ def align_tokens(documents: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     count_pairs(postings).write.parquet(folder)
     pairs = documents.sparkSession.read.parquet(folder)
     most = pairs.groupBy("b").agg(F.max("links").alias("most"))
-    scores = pairs.join(most, "b").select("a", "b", "links", (F.col("links") == F.col("most")).alias("best"))
+    # Both vocabularies bound the pairs, so they are few, and the postings need not move to meet them.
+    scores, _ = checked_side(pairs.join(most, "b").select("a", "b", "links", (F.col("links") == F.col("most")).alias("best")))
     scored = postings.join(scores, ["a", "b"]).select("block", "weight", "links", "best", "dense", "bitmap")
 
     def add_scores(documents: pa.Table, postings: pa.Table) -> pa.Table:
