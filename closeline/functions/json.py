@@ -7,6 +7,9 @@ value and ignores what follows, so strict parsing wraps the text as
 a second value or truncation all break the wrapper. The bare words NaN, Infinity and
 -Infinity, which Python's ``json`` accepts, are retried with ``from_json``.
 
+A variant holds 128 MB at most. :func:`parse_long_list` parses a longer array into a list of
+variants, one for each element, so that only single elements must fit.
+
 The wrapped parse is the expensive step. Operators compute it once as its own column
 (:func:`parse_wrapped`) and derive everything else from that column (:func:`unwrap`).
 """
@@ -32,6 +35,9 @@ STRICT_FROM_JSON = {
     "allowNonNumericNumbers": "true",
 }
 
+# Texts beyond this size may need more than a variant can hold.
+LONG_TEXT_BYTES = 16 << 20
+
 # First character of a strictly parsed text → kind of its JSON value.
 _KIND_BY_FIRST_CHAR = {
     "[": "array",
@@ -58,6 +64,19 @@ def parse_wrapped(text: Column) -> Column:
     )
 
 
+def parse_long_list(text: Column) -> Column:
+    """The elements of a text that is one JSON array too large for a variant, else null.
+
+    Shorter texts give null: the whole parse has judged them. The marker goes before the last
+    bracket and must come back last, so an array that ends earlier does not count.
+    """
+    marked = F.concat(F.substring(text, F.lit(1), F.length(text) - 1), F.lit("," + _END_JSON + "]"))
+    elements = F.from_json(marked, "array<variant>", STRICT_FROM_JSON)
+    whole = F.try_variant_get(F.try_element_at(elements, F.lit(-1)), "$", "string") == F.lit(_END_MARKER)
+    long = (F.octet_length(text) > LONG_TEXT_BYTES) & F.startswith(text, F.lit("[")) & F.endswith(text, F.lit("]"))
+    return F.when(long, F.when(whole, F.slice(elements, 1, F.size(elements) - 1)))
+
+
 def unwrap(wrapped: Column) -> Column:
     """The parsed value from a wrapped parse, when the wrapper came back intact."""
     ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
@@ -66,15 +85,15 @@ def unwrap(wrapped: Column) -> Column:
     return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def json_kind(text: Column, value: Column) -> Column:
-    """'array', 'object', 'string', 'number', 'boolean' or 'null' for a strictly parsed
-    text (``value`` non-null), else null. Read from the first character after leading
-    JSON white space, which for a strict parse is the first character of the value."""
+def json_kind(text: Column, parses: Column) -> Column:
+    """'array', 'object', 'string', 'number', 'boolean' or 'null' for a text that strictly
+    ``parses``, else null. Read from the first character after leading JSON white space,
+    which for a strict parse is the first character of the value."""
     first = F.regexp_extract(text, r"^[ \t\r\n]*([^ \t\r\n])", 1)
     kind = F.lit("number")
     for char, name in reversed(list(_KIND_BY_FIRST_CHAR.items())):
         kind = F.when(first == char, F.lit(name)).otherwise(kind)
-    return F.when(value.isNotNull(), kind)
+    return F.when(parses, kind)
 
 
 def bracket_span(text: Column) -> Column:

@@ -72,8 +72,8 @@ def is_truthy(value: Column, text: Column) -> Column:
 def epoch_millis(value: Column, text: Column) -> Column:
     """Integer milliseconds of a JSON value, as Python's ``int()`` reads it, else null.
 
-    A JSON integer as is; another number truncated toward zero; ``true`` as 1; a
-    string spelling an optionally signed decimal integer. Anything else gives null.
+    A JSON integer as is; another number truncated toward zero; ``true`` as 1 and ``false``
+    as 0; a string spelling an optionally signed decimal integer. Anything else gives null.
     """
     as_double = F.try_variant_get(value, "$", "double")
     truncated = F.when(
@@ -84,7 +84,7 @@ def epoch_millis(value: Column, text: Column) -> Column:
     return (
         F.when(text.rlike(_JSON_INTEGER), text.try_cast("bigint"))
         .when(is_number_text(text), truncated.cast("bigint"))
-        .when(text == "true", F.lit(1).cast("bigint"))
+        .when(text.isin("true", "false"), (text == "true").cast("bigint"))
         .when(
             is_string_text(text) & as_string.rlike(INTEGER_TEXT),
             F.btrim(as_string, F.lit(PY_WHITESPACE)).try_cast("bigint"),
@@ -105,23 +105,23 @@ def millis_to_date(ms: Column, offset_minutes: int = 0) -> Column:
 
 
 def to_double(value: Column, text: Column) -> Column:
-    """A JSON number as a double; a string spelling a decimal number as that number;
-    null for anything else (absent, null, booleans, arrays, objects, other text).
+    """A JSON number as a double; true as 1 and false as 0; a string spelling a decimal
+    number as that number; null for anything else (absent, null, arrays, objects, other text).
     NaN results are null. An infinite number and the string "Infinity" have the same JSON
     text, so their variant type tells them apart."""
     as_string = F.try_variant_get(value, "$", "string")
     infinite = text.isin('"Infinity"', '"-Infinity"') & (F.schema_of_variant(value) == "DOUBLE")
     number = F.when(is_number_text(text) | infinite, F.try_variant_get(value, "$", "double")).when(
         is_string_text(text) & as_string.rlike(DECIMAL_TEXT), as_string.try_cast("double")
-    )
+    ).when(text.isin("true", "false"), (text == "true").cast("double"))
     return F.nanvl(number, F.lit(None).cast("double"))
 
 
 def to_volume(value: Column, text: Column) -> Column:
     """A JSON value as a nullable 64-bit count.
 
-    Integral numbers (including 5.0 and 1e3) and integer strings convert; fractional
-    values and values beyond 64 bits give null, never a truncated count.
+    Integral numbers (including 5.0 and 1e3) and integer strings convert, true as 1 and
+    false as 0; fractional values and values beyond 64 bits give null, never a truncated count.
     """
     as_double = F.try_variant_get(value, "$", "double")
     as_string = F.try_variant_get(value, "$", "string")
@@ -136,4 +136,5 @@ def to_volume(value: Column, text: Column) -> Column:
             is_string_text(text) & as_string.rlike(PLAIN_INTEGER_TEXT),
             as_string.try_cast("bigint"),
         )
+        .when(text.isin("true", "false"), (text == "true").cast("bigint"))
     )

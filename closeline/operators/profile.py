@@ -16,6 +16,7 @@ from closeline.functions.json import (
     is_object,
     json_kind,
     object_members,
+    parse_long_list,
     parse_wrapped,
     records_of,
     unwrap,
@@ -51,22 +52,25 @@ def parse_payloads(scanned: DataFrame, keep_text: bool = False) -> DataFrame:
     whole-file variants) are dropped before the fence so it copies only what follows.
     """
     text, strict, salvaged = F.col("text"), F.col("strict"), F.col("salvaged")
+    long, long_salvaged = F.col("_long"), F.col("_long_salvaged")
     has_text = text.isNotNull() & (text != "")
     df = scanned.withColumn(
         "text", F.when(F.col("content").isNotNull(), decode_payload(F.col("content")))
     )
     df = df.withColumn("_wrapped", F.when(has_text, parse_wrapped(text)))
     df = df.withColumn("strict", unwrap(F.col("_wrapped")))
-    df = df.withColumn("json_kind", json_kind(text, strict))
-    df = df.withColumn("_span", F.when(has_text & strict.isNull(), bracket_span(text)))
+    df = df.withColumn("_long", F.when(has_text & strict.isNull(), parse_long_list(text)))
+    df = df.withColumn("json_kind", json_kind(text, strict.isNotNull() | long.isNotNull()))
+    df = df.withColumn("_span", F.when(has_text & strict.isNull() & long.isNull(), bracket_span(text)))
     df = df.withColumn(
         "_salvage_wrapped", F.when(F.col("_span") != "", parse_wrapped(F.col("_span")))
     )
     df = df.withColumn("salvaged", unwrap(F.col("_salvage_wrapped")))
+    df = df.withColumn("_long_salvaged", F.when(salvaged.isNull() & (F.col("_span") != ""), parse_long_list(F.col("_span"))))
+    df = df.withColumn("_elements", F.coalesce(long, long_salvaged))
     df = df.withColumn("_value", F.coalesce(strict, salvaged))
-    df = df.withColumn(
-        "_kind", F.coalesce(F.col("json_kind"), F.when(salvaged.isNotNull(), F.lit("array")))
-    )
+    recovered = salvaged.isNotNull() | long_salvaged.isNotNull()
+    df = df.withColumn("_kind", F.coalesce(F.col("json_kind"), F.when(recovered, F.lit("array"))))
     df = df.withColumn(
         "_members", F.when(F.col("_kind") == "object", object_members(text))
     )
@@ -75,12 +79,12 @@ def parse_payloads(scanned: DataFrame, keep_text: bool = False) -> DataFrame:
         F.when(
             F.col("_value").isNotNull(),
             records_of(F.col("_value"), F.col("_kind"), F.col("_members")),
-        ),
+        ).otherwise(F.col("_elements")),
     )
     df = df.withColumn(
         "status",
         classify(
-            F.col("content"), F.col("filesize_bytes"), text, F.col("_value"), F.col("_kind"), F.col("records")
+            F.col("content"), F.col("filesize_bytes"), text, F.col("_kind"), F.col("records")
         ),
     )
     df = df.withColumn(
@@ -88,22 +92,23 @@ def parse_payloads(scanned: DataFrame, keep_text: bool = False) -> DataFrame:
         F.when(F.col("status") == "has_data", F.size("records")).otherwise(F.lit(0)).cast("bigint"),
     )
     df = df.withColumn("has_text", F.coalesce(has_text, F.lit(False)))
-    df = df.withColumn("parses", strict.isNotNull())
+    df = df.withColumn("parses", F.col("json_kind").isNotNull())
     df = df.withColumn(
         "salvaged_length",
         F.when(
-            salvaged.isNotNull(), F.size(F.try_variant_get(salvaged, "$", "array<variant>"))
+            recovered, F.size(F.coalesce(long_salvaged, F.try_variant_get(salvaged, "$", "array<variant>")))
         ).cast("bigint"),
     )
-    df = df.withColumn("salvaged", salvaged.isNotNull())
-    dropped = ["_wrapped", "_span", "_salvage_wrapped", "_value", "_kind", "_members", "content", "strict"]
+    df = df.withColumn("salvaged", recovered)
+    dropped = ["_wrapped", "_span", "_salvage_wrapped", "_value", "_kind", "_members", "content", "strict",
+               "_long", "_long_salvaged", "_elements"]
     if not keep_text:
         dropped.append("text")
     return fence(df.drop(*dropped))
 
 
 def classify(
-    content: Column, size: Column, text: Column, value: Column, kind: Column, records: Column
+    content: Column, size: Column, text: Column, kind: Column, records: Column
 ) -> Column:
     """The file status; the first rule that applies wins.
 
@@ -115,8 +120,7 @@ def classify(
     return (
         F.when(content.isNull(), F.lit("error"))
         .when((size == 0) | (text == ""), F.lit("empty_file"))
-        .when(value.isNull() | (kind == "null"), F.lit("invalid_json"))
-        .when(records.isNull(), F.lit("invalid_json"))
+        .when(kind.isNull() | records.isNull(), F.lit("invalid_json"))
         .when(F.size(records) == 0, F.lit("empty_array"))
         .otherwise(F.lit("has_data"))
     )

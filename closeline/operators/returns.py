@@ -29,13 +29,14 @@ def bar_order() -> list[Column]:
 
 def ratio_return(c: Column, p: Column) -> Column:
     """c / p - 1, with +-Infinity (by the sign of c) when p is 0 and c is not, and null
-    when either is null or both are 0."""
-    return (
+    when either is null, both are 0, or the ratio is not a number, as of two infinite closes."""
+    ratio = (
         F.when(c.isNull() | p.isNull(), F.lit(None).cast("double"))
         .when((p == 0) & (c == 0), F.lit(None).cast("double"))
         .when(p == 0, F.signum(c) * F.lit(_INF))
         .otherwise(F.try_divide(c, p) - F.lit(1.0))
     )
+    return F.nanvl(ratio, F.lit(None).cast("double"))
 
 
 def with_close_context(panel: DataFrame) -> DataFrame:

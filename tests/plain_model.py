@@ -157,7 +157,7 @@ def truthy(value) -> bool:
 
 def to_ms(value):
     if isinstance(value, bool):
-        return 1 if value else None
+        return int(value)
     if isinstance(value, int):
         return value
     if isinstance(value, float):
@@ -205,8 +205,6 @@ def has_close(record: dict) -> bool:
 
 
 def to_double(value):
-    if isinstance(value, bool):
-        return None
     if isinstance(value, (int, float)):
         x = float(value)
         return None if math.isnan(x) else x
@@ -216,10 +214,8 @@ def to_double(value):
 
 
 def to_volume(value):
-    if isinstance(value, bool):
-        return None
     if isinstance(value, int):
-        return value if LONG_MIN <= value <= LONG_MAX else None
+        return int(value) if LONG_MIN <= value <= LONG_MAX else None
     if isinstance(value, float):
         if math.isfinite(value) and value.is_integer() and LONG_MIN <= value < 2.0**63:
             return int(value)

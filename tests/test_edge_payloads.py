@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import plain_model as M
+from closeline.functions import json
 from closeline.operators import normalize as norm
 from closeline.operators import profile as prof
 from closeline.operators import records as rec
@@ -59,6 +62,8 @@ CASES = [
     (('[{"tradeDate":%d,"close":1e3,"open":-0.0,"turnover":"1E+2"}]' % T).encode(), "has_data", 1, DAY, 1),
     (('[{"tradeDate":%d,"close":Infinity,"open":-Infinity,"high":"Infinity","low":1e999,"turnover":NaN}]' % T).encode(), "has_data", 1, DAY, 1),
     (None, "error", 0, None, 0),
+    (('[{"tradeDate":%d,"close":false,"open":true,"shareVolume":true,"tradeVolume":false}]' % T).encode(), "has_data", 1, DAY, 1),
+    (b'[{"date":false,"close":1}]', "has_data", 1, dt.date(1970, 1, 1), 0),
 ]
 
 
@@ -103,9 +108,10 @@ def test_bar_values(payloads):
     assert bars["T25.N0000"][7] == 0
     assert bars["T26.N0000"][7] is None
     assert bars["T29.N0000"][1] == DAY and bars["T29.N0000"][5] == 2.0
-    assert bars["T30.N0000"][5] is None
+    assert bars["T30.N0000"][5] == 1.0
     assert bars["T32.N0000"][8] == 12 and bars["T32.N0000"][7] is None
     assert bars["T34.N0000"][5] == 1000.0 and bars["T34.N0000"][6] == 100.0
+    assert (bars["T37.N0000"][5], bars["T37.N0000"][2], *bars["T37.N0000"][7:]) == (0.0, 1.0, 1, 0)
 
 
 def test_everything_matches_model(payloads):
@@ -156,3 +162,22 @@ def test_superseded_copy_never_supplies_bars(spark):
     assert len(collect(prof.build_manifest(df))) == 3
     rest = collect(norm.normalize_bars(df.where(F.col("relative_path") != "b/X.N0000.json")))
     assert sorted(b[5] for b in rest) == [1.0, 2.0]
+
+
+def test_a_file_larger_than_a_variant_keeps_its_records(spark, tmp_path):
+    configure(spark)
+    record = ('{"tradeDate":%d,"close":1.5,"note":"%s"},' % (T, "x" * (1 << 20))).encode()
+    content = b"[" + record * 130 + b'{"d":%d,"v":2},7]' % T
+    payload = {"relative_path": ["A.json"], "filesize_bytes": [len(content)], "content": [content]}
+    pq.write_table(pa.table(payload), tmp_path / "payloads.parquet")
+    parsed = prof.parse_payloads(prof.scan_payloads(spark.read.parquet(str(tmp_path))))
+    last = F.to_json(F.element_at("records", 131))
+    assert collect(parsed.select("parses", "json_kind", "status", "rows", last)) == [(True, "array", "has_data", 132, '{"d":%d,"v":2}' % T)]
+
+
+def test_long_arrays_must_end_with_the_text(spark, monkeypatch):
+    configure(spark)
+    monkeypatch.setattr(json, "LONG_TEXT_BYTES", 0)
+    texts = {'[1,{"a":[2]}]': 2, "[[1],[2]]": 2, "[1][2]": None, "[1],[2]": None, "[1]]": None, "[1,]": None, "[1": None, '{"a":[1]}': None, "[1] ": None, "": None}
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", F.size(json.parse_long_list(F.col("text"))))
+    assert {text: None if size == -1 else size for text, size in found.collect()} == texts

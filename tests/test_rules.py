@@ -41,6 +41,7 @@ def test_returns_table(spark):
 
 def test_negative_infinity_and_previous_close(spark):
     assert [r[1] for r in returns_of(spark, [0.0, -3.0])] == [None, -INF]
+    assert [r[1] for r in returns_of(spark, [INF, INF, -INF])] == [None] * 3
     df = ret.with_previous_close(bars_of(spark, [1.0, None, 3.0]))
     assert [r.previous_close for r in df.orderBy("trade_date").collect()] == [None, 1.0, None]
 
