@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from closeline.functions.json import is_object
 from closeline.operators.joins import checked_side
 from closeline.operators.profile import parse_payloads, scan_payloads
+from closeline.functions.records import bar_fields, profile_date, stage_record
 from closeline.operators.records import explode_records, project_bars
 from closeline.operators.selection import has_data_lines
-from closeline.schemas import BAR_COLUMNS
+from closeline.schemas import BAR_COLUMNS, MANIFEST_COLUMNS
 from closeline.session import ensure_checkpoint_dir
 
+# What a manifest row takes from its file alone.
+FILE_COLUMNS = ["relative_path", "ticker", "status", "rows", "filesize_bytes"]
+
 
 def chosen_files(files: DataFrame) -> DataFrame:
     """Per ticker, the has_data file with the greatest relative_path (binary order).
@@ -39,6 +43,37 @@ def kept_bars(projected: DataFrame) -> DataFrame:
     return projected.where(F.col("has_date") & F.col("has_close"))
 
 
+def typed_records(payloads: DataFrame, offset_minutes: int = 0) -> DataFrame:
+    """Every scanned file parsed once: one row for each listed element, and one for a file without any.
+
+    Rows carry the file's ticker, status, list length and size, the element's date under the
+    profile's rule, its bar values, and whether it is ``kept`` as a bar. Written as a table, it
+    yields both the manifest (:func:`manifest_of`) and the bars (:func:`bars_of`).
+    """
+    parsed = parse_payloads(scan_payloads(payloads))
+    listed = F.when(F.col("status") == "has_data", F.col("records"))
+    elements = parsed.select(*FILE_COLUMNS, F.explode_outer(listed).alias("element"))
+    elements = elements.withColumn("element", F.when(is_object(F.col("element")), F.col("element")))
+    staged, record = stage_record(elements)
+    values = bar_fields(record, offset_minutes)
+    typed = staged.select(*FILE_COLUMNS, profile_date(record, offset_minutes).alias("profile_date"),
+                          *[values[name].alias(name) for name in BAR_COLUMNS[1:]], values["has_close"].alias("has_close"))
+    kept = F.col("trade_date").isNotNull() & F.col("has_close")
+    return typed.withColumn("kept", kept).drop("has_close")
+
+
+def manifest_of(records: DataFrame) -> DataFrame:
+    """The manifest row of each file in :func:`typed_records`, aggregated on the map side first."""
+    dates = F.min("profile_date").alias("start_date"), F.max("profile_date").alias("end_date")
+    return records.groupBy(*FILE_COLUMNS).agg(*dates).select(*MANIFEST_COLUMNS)
+
+
+def bars_of(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The bars of the given ``files`` (relative_path, ticker), which name their tickers."""
+    side, _ = checked_side(files.select("relative_path", "ticker"))
+    return records.where("kept").drop("ticker").join(side, "relative_path").select(*BAR_COLUMNS)
+
+
 def bars_from_files(
     payloads: DataFrame, files: DataFrame, offset_minutes: int = 0, keys: tuple[str, ...] = ("relative_path",)
 ) -> DataFrame:
@@ -111,7 +146,8 @@ def unmatched_manifest_lines(payloads: DataFrame, manifest: DataFrame) -> DataFr
     """has_data manifest lines whose file is missing or has no record list, with the
     reason ('missing' or 'unparseable'). Reported, never fatal."""
     lines = has_data_lines(manifest).select("ticker", "relative_path").distinct()
-    parsed = parse_payloads(payloads.drop("ticker")).select(
+    listed, _ = checked_side(lines.select("relative_path").distinct())
+    parsed = parse_payloads(payloads.drop("ticker").join(listed, "relative_path", "left_semi")).select(
         "relative_path", F.col("records").isNotNull().alias("has_list")
     )
     joined = lines.join(parsed, "relative_path", "left")

@@ -28,9 +28,13 @@ def conform_columns(df: DataFrame) -> DataFrame:
 def assemble_panel(
     bars: DataFrame, universe: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Every bar whose ticker the universe includes, each bar once; repeated bars stay."""
+    """Every bar whose ticker the universe includes, each bar once; repeated bars stay.
+
+    If the bars lie in one folder per ticker, the folders of other tickers are not read.
+    """
     side, _ = checked_side(included_tickers(universe), max_broadcast_rows)
-    return conform_columns(bars.join(side, "ticker", "left_semi"))
+    # True for every ticker: Spark prunes partitions by a side only if that has a filter.
+    return conform_columns(bars.join(side.where("ticker >= ''"), "ticker", "left_semi"))
 
 
 def missing_tickers(universe: DataFrame, bars: DataFrame) -> DataFrame:

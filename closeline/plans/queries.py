@@ -66,15 +66,18 @@ def _universe(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Bars of the included tickers; only their files are parsed."""
-    universe = _universe(spark, folder)
+def _included_bars(spark: SparkSession, folder: str, universe: DataFrame) -> DataFrame:
+    """Bars of the tickers that ``universe`` includes; only their files are parsed."""
     included, _ = checked_side(pan.included_tickers(universe).withColumnRenamed("ticker", "_included"))
     payloads = _payloads(spark, folder)
     wanted = payloads.join(included, ticker_of(F.col("relative_path")) == F.col("_included"), "left_semi")
     return pan.conform_columns(norm.normalize_bars(wanted))
 
 
+def _panel(spark: SparkSession, folder: str) -> DataFrame:
+    return _included_bars(spark, folder, _universe(spark, folder))
+
+
 def _returns(spark: SparkSession, folder: str) -> DataFrame:
     return ret.with_returns(_panel(spark, folder))
 
@@ -204,9 +207,8 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Typed bars of every usable file, written as one CSV folder per ticker."""
-    out = f"{run_dir(spark, 'normalize_payloads')}/normalized"
-    sinks.write_bars(_bars(spark, folder), out)
-    return sinks.read_bars(spark, out)
+    layout = jobs.Layout(run_dir(spark, "normalize_payloads"))
+    return jobs.normalize_files(spark, _payloads(spark, folder), layout)
 
 
 def normalize_local_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,10 +218,8 @@ def normalize_local_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_from_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Bars of the files the given manifest marks has_data, named as the manifest says."""
-    manifest = _typed_manifest(spark, folder)
-    out = f"{run_dir(spark, 'normalize_from_manifest')}/normalized"
-    sinks.write_bars(norm.normalize_from_manifest(_payloads(spark, folder), manifest), out)
-    return sinks.read_bars(spark, out)
+    layout = jobs.Layout(run_dir(spark, "normalize_from_manifest"))
+    return jobs.normalize_listed_files(spark, _payloads(spark, folder), _typed_manifest(spark, folder), layout)[0]
 
 
 def usable_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +241,7 @@ def bars_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Bars written as one CSV folder per ticker and read back."""
     out = f"{run_dir(spark, 'bars_csv_round_trip')}/normalized"
     sinks.write_bars(_bars(spark, folder), out)
-    return sinks.read_bars(spark, out)
+    return sinks.read_written_bars(spark, out)
 
 
 def duplicate_bar_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,9 +362,10 @@ def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Bars of every included ticker, written as one ordered Parquet table."""
-    path = f"{run_dir(spark, 'assemble_panel')}/prices_long.parquet"
-    sinks.write_panel(_panel(spark, folder), path)
-    return pan.require_rows(spark.read.parquet(path), "panel")
+    layout = jobs.Layout(run_dir(spark, "assemble_panel"))
+    universe = _universe(spark, folder)
+    sinks.write_parquet(_included_bars(spark, folder, universe), layout.records)
+    return jobs.assemble(spark, spark.read.parquet(layout.records), universe, layout)
 
 
 def compute_returns(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,9 @@ go to one task, which sorts and writes them.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,8 +20,6 @@ from closeline.operators.joins import checked_side
 from closeline.schemas import (
     BAR_COLUMNS,
     BARS,
-    DOUBLE_FIELDS,
-    VOLUME_FIELDS,
     MANIFEST_COLUMNS,
     MANIFEST_TEXT,
     UNIVERSE,
@@ -89,59 +90,77 @@ def write_bars(bars: DataFrame, folder: str) -> None:
     )
 
 
-def read_bars(spark: SparkSession, folder: str) -> DataFrame:
+def _typed_bars(rows: DataFrame, header: list[str]) -> DataFrame:
+    """The bar columns of a scan whose text fields ``_c0``, ``_c1``, ... follow ``header``."""
+    place = {name: F.col(f"_c{at}") for at, name in reversed(list(enumerate(header)))}
+    stem = F.regexp_replace(F.substring_index("_metadata.file_path", "/", -1), r"\.[^.]*$", "")
+    own_name = F.url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
+    typed = {"ticker": F.col("ticker") if "ticker" in rows.columns else own_name}
+    for field in BARS.fields[1:]:
+        text = place.get(field.name, F.lit(None).cast("string"))
+        if field.name == "trade_date":
+            text = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text)
+        typed[field.name] = text.try_cast(field.dataType)
+    return rows.select(*[value.alias(name) for name, value in typed.items()])
+
+
+def read_bars(spark: SparkSession, folder: str, header: list[str] | None = None) -> DataFrame:
     """Bar CSVs under ``folder``, columns bound by each file's own header.
 
     Works for the per-ticker folders of :func:`write_bars` (ticker from the
     ``ticker=<ticker>`` folder) and for one ``<ticker>.csv`` per ticker (ticker from the
-    file name). A file's header is its line with a ``trade_date`` field. It is joined back by
-    file path, and each bar column comes from the position that the header gives it. Columns
-    that a file lacks are null, and those that are no bar columns are ignored. A file with
-    rows but no header fails the read, and a date that is not yyyy-MM-dd is null.
+    file name). Columns that a file lacks are null, and those that are no bar columns are
+    ignored. A file with rows but no header fails the read, and a date that is not
+    yyyy-MM-dd is null.
+
+    All files with the same header are parsed by one scan, and the scans are stacked. A first
+    pass over the text finds the headers, which are lines with a ``trade_date`` field; name
+    the ``header`` that all files share, as :func:`read_written_bars` does, to go without it.
     """
-    lines = spark.read.text(folder).withColumn("_file", F.col("_metadata.file_path"))
-    has_folder_ticker = "ticker" in lines.columns
-    is_header = F.col("value").rlike(r'(^|,)"?trade_date"?(,|$)')
-    headers, _ = checked_side(lines.where(is_header).select("_file", F.col("value").alias("_header")))
-    width = headers.agg(F.max(F.size(F.split("_header", ",")))).first()[0] or 1
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-
-    def fields(line: str):
-        row = F.from_csv(F.col(line), schema.simpleString()[7:-1].replace(":", " "), CSV_OPTIONS)
-        return F.array(*[row[name] for name in schema.names])
-
-    rows = lines.where(~is_header & (F.col("value") != "")).join(headers, "_file", "left")
-    rows = rows.withColumn("_header", F.coalesce("_header", F.raise_error(F.concat(F.lit("no header in "), "_file"))))
-    rows = rows.withColumn("_names", fields("_header")).withColumn("_values", fields("value"))
-    names, values = F.col("_names"), F.col("_values")
-
-    def text(column: str):
-        position = F.array_position(names, column)
-        return F.when(position > 0, F.element_at(values, position.cast("int")))
-
-    stem = F.regexp_replace(F.substring_index(F.col("_file"), "/", -1), r"\.[^.]*$", "")
-    ticker = F.col("ticker") if has_folder_ticker else F.expr("url_decode(replace(_file_stem, '+', '%2B'))")
-    rows = rows.withColumn("_file_stem", stem)
-    date = text("trade_date")
-    typed = {
-        "ticker": ticker,
-        "trade_date": F.when(date.rlike(r"^\d{4}-\d{2}-\d{2}$"), date.try_cast("date")),
-        **{c: text(c).try_cast("double") for c in DOUBLE_FIELDS},
-        **{c: text(c).try_cast("bigint") for c in VOLUME_FIELDS},
-    }
-    return rows.select(*[typed[c].cast(f.dataType).alias(c) for c, f in zip(BAR_COLUMNS, BARS.fields)])
-
-
-def write_parquet(df: DataFrame, path: str, order: list[Column] | None = None) -> None:
-    """A Parquet table, replacing an earlier one; globally ordered when ``order`` is
-    given (range exchange, then sorted files)."""
-    out = df.orderBy(*order) if order else df
-    out.write.mode("overwrite").parquet(path)
+
+    def scan(header: list[str]) -> DataFrame:
+        schema = StructType([StructField(f"_c{at}", StringType()) for at in range(len(header))])
+        return _csv_reader(spark).schema(schema).csv(folder)
+
+    if header:
+        return _typed_bars(scan(header), header)
+    line = F.col("value")
+    found = F.max(F.when(line.rlike(r'(^|,)"?trade_date"?(,|$)'), line)).alias("header")
+    lines = spark.read.text(folder).where(line != "").select("value", F.col("_metadata.file_path").alias("file"))
+    files, _ = checked_side(lines.groupBy("file").agg(found))
+    kinds = [row.header for row in files.select("header").distinct().collect()]
+    if None in kinds:
+        raise ValueError(f"no header in {files.where('header is null').first().file}")
+    scans = []
+    for kind in kinds:
+        header = next(csv.reader([kind]))
+        rows = scan(header)
+        if len(kinds) > 1:
+            rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+            own = files.where(F.col("header") == kind).select("file")
+            rows = rows.join(own, F.col("_file") == F.col("file"), "left_semi")
+        scans.append(_typed_bars(rows, header))
+    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], BARS)
+
+
+def read_written_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """What :func:`write_bars` wrote: one scan, in which a filter on ticker skips whole folders."""
+    return read_bars(spark, folder, BAR_COLUMNS[1:])
+
+
+def write_parquet(df: DataFrame, path: str) -> None:
+    """A Parquet table, replacing an earlier one."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def sort_panel(panel: DataFrame) -> DataFrame:
+    """The panel ordered by ticker, then bar order."""
+    return panel.orderBy(F.col("ticker").asc(), *bar_order())
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
     """The panel as one Parquet table ordered by ticker, then bar order."""
-    write_parquet(panel, path, [F.col("ticker").asc()] + bar_order())
+    write_parquet(sort_panel(panel), path)
 
 
 def write_returns(returns: DataFrame, path: str) -> None:

@@ -6,12 +6,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import plain_model as M
 import pytest
 from closeline.operators import profile as prof
 from closeline.plans import jobs
-from closeline.schemas import BARS, PAYLOADS, UNIVERSE
+from closeline.operators.panel import assemble_panel
+from closeline.schemas import BARS, MANIFEST, PAYLOADS, UNIVERSE
 from closeline.session import configure
 from closeline.sources import sinks
 from closeline.sources.files import read_dump
@@ -88,6 +90,33 @@ def test_bar_csvs_bind_columns_by_header(spark, tmp_path):
     )
 
 
+def test_a_panel_reads_only_the_folders_of_its_tickers(spark, tmp_path):
+    configure(spark)
+    out, day = str(tmp_path / "bars"), dt.date(2024, 12, 4)
+    sinks.write_bars(spark.createDataFrame([(t, day, *[1.0] * 5, 1, 1) for t in "ABC"], BARS), out)
+    sinks.write_universe(spark.createDataFrame([("B", "b", 1, day, day, "yes"), ("C", "c", 1, day, day, "no")], UNIVERSE), str(tmp_path / "u"))
+    panel = assemble_panel(sinks.read_written_bars(spark, out), sinks.read_universe_csv(spark, str(tmp_path / "u")))
+    assert [row[0] for row in panel.collect()] == ["B"]
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: [^\n]*dynamicpruningexpression\(ticker", plan)
+    assert "from_csv" not in plan
+
+
+def test_a_run_reports_its_stages_and_tickers(spark, tmp_path):
+    configure(spark)
+    files = {"A.json": RECORDS, "B.json": RECORDS[:-1] + b"," + RECORDS[1:], "C.json": b"[1]", "D.json": b"[]"}
+    payloads = spark.createDataFrame([(name, None, len(data), data) for name, data in files.items()], PAYLOADS)
+    layout = jobs.Layout(str(tmp_path / "run"))
+    run = jobs.raw_to_returns(spark, payloads, layout, min_rows=1, latest_start=None)
+    assert {tuple(row) for row in run.stage_counts().collect()} == {
+        ("manifest", 4, 4), ("bars", 3, 2), ("universe", 3, 3), ("included", 3, 3), ("panel", 3, 2), ("returns", 3, 2)}
+    assert collect(run.missing) == [("C",)]
+    manifest = spark.createDataFrame([("A", "A.json", "has_data", 1, None, None, 1), ("E", "E.json", "has_data", 1, None, None, 1),
+                                      ("D", "D.json", "has_data", 1, None, None, 1)], MANIFEST)
+    _, skipped = jobs.normalize_listed_files(spark, payloads, manifest, layout)
+    assert {(row.ticker, row.reason) for row in skipped.collect()} == {("E", "missing")}
+
+
 def test_rewriting_one_ticker_keeps_the_others(spark, tmp_path):
     configure(spark)
     out = str(tmp_path / "bars")
