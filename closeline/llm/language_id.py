@@ -10,7 +10,6 @@ many distinct trigrams, as short texts are far from every centroid.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeline.llm.texts import as_bytes, id_split, prepare, read_texts, slices
+from closeline.llm.texts import as_bytes, id_split, prepare, read_texts, sampled, slices
 
 BUCKETS = 4096
 CENTROIDS = 4
@@ -35,7 +34,6 @@ RARE = 0.01
 LEAST_TEXTS = 20
 SIZES = BUCKETS.bit_length()
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigram_counts(texts: list[bytes]) -> np.ndarray:
@@ -119,7 +117,7 @@ class LanguageModel:
         vectors = unit_vectors(texts, self.idf)
         cosine = vectors @ self.centroids.T
         best = cosine.argmax(axis=1)
-        letter = [bool(_LETTER.search(text.decode(errors="replace"))) for text in texts]
+        letter = [any(map(str.isalpha, text.decode(errors="replace"))) for text in texts]
         names = [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, letter, strict=True)]
         return names, np.where(letter, cosine.max(axis=1).clip(0, 1), 0).astype(float), self.least[best, size_classes(vectors)]
 
@@ -152,11 +150,10 @@ def train(labelled: DataFrame) -> LanguageModel:
     sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel(idf, [], np.zeros((0, BUCKETS), np.float32), np.zeros((0, SIZES)))
-    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, CLUSTERED_TEXTS / n) * 10**6))])
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("cluster")), F.lit(10**6))
+    shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, CLUSTERED_TEXTS / n))])
     # The least id of a language is always in, so that no language is left without a centroid.
     first = {row.lang: row.id for row in labelled.groupBy("lang").agg(F.min("doc_id").alias("id")).collect()}
-    picked = labelled.where((chance < shares[F.col("lang")]) | F.col("doc_id").isin([i for i in first.values() if i is not None]))
+    picked = labelled.where(sampled("doc_id", shares[F.col("lang")], "cluster") | F.col("doc_id").isin([i for i in first.values() if i is not None]))
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         texts = [text.encode() for text in group.sort_values(["doc_id", "text"])["text"]]

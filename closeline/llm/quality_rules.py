@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeline.llm.texts import prepare, read_texts, slices
+from closeline.llm.texts import prepare, read_texts, sampled, slices
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 # Most documents whose rule costs and rejections are measured.
@@ -111,7 +111,7 @@ def order_rules(texts: Iterable[str], rules: Iterable[Rule]) -> list[Rule]:
 def sample_texts(documents: DataFrame, rows: int = SAMPLE_ROWS) -> list[str]:
     """About ``rows`` texts from all over the table, the same ones on each call."""
     share = min(1.0, rows / max(1, documents.count()))
-    picked = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003))
+    picked = documents.where(sampled("doc_id", F.lit(share)))
     return [row.text or "" for row in picked.select("text").limit(2 * rows).collect()]
 
 

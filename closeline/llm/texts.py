@@ -53,6 +53,13 @@ def as_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return batch.column(column).cast(pa.binary()).fill_null(b"").to_pylist()
 
 
+def sampled(column: str, share: Column, seed: str = "") -> Column:
+    """Whether a row is in a sample of ``share`` of all rows, judged by its id. Shares may be as small as 1e-12."""
+    hashed = F.xxhash64(column, F.lit(seed)) if seed else F.xxhash64(column)
+    million = F.lit(10**6)
+    return F.pmod(hashed, million) * million + F.pmod(F.shiftright(hashed, 20), million) < share * 10**12
+
+
 def id_split(column: str, parts: int) -> Column:
     """The part, 0 to ``parts`` - 1, that a row's id falls in (a null id counts as empty)."""
     text = F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -31,7 +31,7 @@ def test_held_out_accuracy(spark):
 
 def test_odd_texts_and_rejection(spark):
     model = language_id.train(spark.createDataFrame(rows(60, 1), COLUMNS))
-    odd = [(1, None, None, None), (2, "", "aa", "x"), (3, "123 !? 456", "aa", "x"), (None, "thewhing ndough", None, "x"),
+    odd = [(1, None, None, None), (2, "", "aa", "x"), (3, "123 ½² !? 456", "aa", "x"), (None, "thewhing ndough", None, "x"),
            (5, "中文字符", None, "x"), (6, "the " * 50_000, "bb", "x"), (6, "the " * 50_000, "bb", "x")]
     table = spark.createDataFrame(odd, COLUMNS)
     found = {r.doc_id: r for r in language_id.identify(table, model).collect()}
