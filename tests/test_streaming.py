@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import plain_model as M
-from closeline.schemas import PAYLOADS
+from closeline.schemas import PAYLOADS, QUOTE_LINES
 from closeline.session import configure
 from closeline.streaming import feed, ingest
 from support import assert_same_rows, collect, data_dir, read_rows
@@ -41,9 +41,9 @@ def test_feed_restart_matches_one_run_and_model(spark, tmp_path):
     out = str(tmp_path / "restarted")
 
     land(lines, landing, names[:3], pieces[:3])
-    feed.run_feed(spark, landing, out, max_files_per_trigger=1)
+    feed.run_feed(spark, landing, out, max_files_per_trigger=1, merge_every=4)
     land(lines, landing, names[3:], pieces[3:])
-    feed.run_feed(spark, landing, out, max_files_per_trigger=1)
+    feed.run_feed(spark, landing, out, max_files_per_trigger=1, merge_every=4)
 
     whole = str(tmp_path / "whole")
     feed.run_feed(spark, landing, whole)
@@ -67,6 +67,36 @@ def test_feed_replayed_batch_is_applied_once(spark, tmp_path):
     assert_same_rows(collect(feed.read_feed_bars(spark, str(tmp_path))), first, "replay")
 
 
+def test_copies_are_dropped_and_latest_bars_merged_across_many_batches(spark, tmp_path):
+    configure(spark)
+    out = str(tmp_path)
+    start = dt.datetime(2025, 1, 1)
+
+    def message(line_id, day, close):
+        body = '{"tradeDate":%d,"close":%s}' % (1733337000000 + day * 86_400_000, close)
+        return line_id, "Y.N0000", start + dt.timedelta(hours=line_id % 1000), body
+
+    # Ids at both ends of their type, and one reject, are delivered again in every batch.
+    repeated = [message(2**63 - 1, 0, 1.5), message(-(2**63), 1, 2.5), (7, "Y.N0000", start, "no json")]
+    process = feed.feed_batch_writer(out, merge_every=2)
+    sent = []
+    for batch_id in range(7):
+        sent += [message(100 + batch_id, 2 + batch_id % 3, batch_id)]
+        process(spark.createDataFrame([*repeated, sent[-1], sent[0]], QUOTE_LINES), batch_id)
+    process(spark.createDataFrame([*repeated, sent[-1], sent[0]], QUOTE_LINES), 6)
+    process(spark.createDataFrame([], QUOTE_LINES), 7)
+
+    bars, rejects = M.feed_split([*repeated, *sent])
+    assert_same_rows(collect(feed.read_feed_bars(spark, out)), bars, "bars")
+    assert_same_rows(collect(feed.read_feed_rejects(spark, out)), rejects, "rejects")
+    assert_same_rows(collect(feed.read_latest_bars(spark, out)), M.latest(bars), "latest")
+    assert feed.merged_through(spark, out) == 7
+    # Reading takes the newest version and no batch before it.
+    read = feed.read_latest_bars(spark, out).inputFiles()
+    assert read and all("latest_merged/through=7" in path or "/latest/batch_id=" in path for path in read)
+    assert sorted(os.listdir(tmp_path / "latest_merged")) == ["through=5", "through=7"]
+
+
 def test_incremental_ingest_restart(spark, tmp_path):
     configure(spark)
     source = data_dir("odd")
