@@ -1,9 +1,11 @@
 """Find licence notices with a positional index of their rarest words.
 
-Each notice is indexed by the word that the fewest documents hold. Where a document has
-that word, its position gives the place where the notice would start. The notice counts
-if enough of its words stand at their places from there, its key phrase among them. A
-place that lacks the rarest word cannot hold the key phrase, so none is missed.
+Each notice is indexed by the few words of its key phrase that the fewest documents hold,
+with their places. A document looks up the licence words it has, rarest first. Each place
+of such a word says where the notice would start, and the starts of a notice's words are
+intersected. What is left must hold the key phrase word for word and enough of the whole
+wording. A place that lacks one of the indexed words cannot hold the key phrase, so none is
+missed.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from closeline.llm.texts import as_bytes, prepare, read_texts, slices
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+# Words by which the index knows a notice.
+ANCHORS = 3
+
+
 @dataclass(frozen=True)
 class Notice:
     """A licence's wording. ``key`` must stand in it word for word; of all its words a share of
@@ -37,16 +43,47 @@ NOTICES = (
     Notice("mit", "under the mit license", "under the mit license", base=True),
     Notice("apache-2", "apache license version 2", "apache license version 2", base=True),
     Notice("cc-by-nc", "cc by nc", "cc by nc", base=True),
+    Notice("mit", """
+        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+        to permit persons to whom the Software is furnished to do so, subject to the following conditions""",
+           "to deal in the software without restriction"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
            "permission is hereby granted free of charge"),
+    Notice("isc", """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies""",
+           "distribute this software for any purpose with or without fee"),
+    Notice("zlib", """
+        Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+        alter it and redistribute it freely, subject to the following restrictions""",
+           "alter it and redistribute it freely"),
+    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
+           "redistribution and use in source and binary forms"),
+    Notice("bsd", """
+        Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+        following disclaimer in the documentation and/or other materials provided with the distribution""",
+           "redistributions in binary form must reproduce the above copyright notice"),
+    Notice("apache-2", """
+        you may not use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0""",
+           "apache org licenses license 2 0"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Notice("gpl", """
+        This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation""",
+           "under the terms of the gnu general public license"),
     Notice("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "gnu affero general public license", "gnu affero general public license"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-           "redistribution and use in source and binary forms"),
     Notice("mpl-2", "mozilla public license version 2", "mozilla public license version 2"),
+    Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
+           "subject to the terms of the mozilla public license v 2 0"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain",
+           "free and unencumbered software released into the public domain"),
     Notice("cc-by-sa", "licensed under cc by sa", "cc by sa"),
+    Notice("cc-by-sa", "creative commons attribution sharealike", "creative commons attribution sharealike"),
     Notice("cc0", "cc0 1 0 universal", "cc0 1 0 universal"),
 )
 
@@ -56,36 +93,55 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class NoticeIndex:
-    """Postings from each notice's rarest key word to its places in the wording."""
+    """Postings from words to the notices that they are rarest in, with each notice's anchors:
+    its ``ANCHORS`` rarest key words and their places in the wording."""
 
     def __init__(self, notices: Iterable[Notice], documents_with: dict[bytes, int], min_match: float = 0.8):
         self.notices = [(notice, words_of(notice.wording.encode())) for notice in notices]
         self.min_match = min_match
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+        self.anchors: list[list[tuple[bytes, int]]] = []
         self.keys = []
+        postings = defaultdict(list)
         for number, (notice, wording) in enumerate(self.notices):
             key = words_of(notice.key.encode())
             start = next(i for i in range(len(wording)) if wording[i:i + len(key)] == key)
             self.keys.append((start, key))
-            rarest = min(key, key=lambda word: (documents_with.get(word, 0), word))
-            self.postings[rarest].append((number, start + key.index(rarest)))
+            rarest = sorted(range(len(key)), key=lambda i: (documents_with.get(key[i], 0), key[i], i))[:ANCHORS]
+            self.anchors.append([(key[i], start + i) for i in rarest])
+            postings[key[rarest[0]]].append(number)
+        self.postings = dict(sorted(postings.items(), key=lambda item: (documents_with.get(item[0], 0), item[0])))
+        self.vocabulary = {word for anchors in self.anchors for word, _ in anchors}
+
+    def starts(self, places: dict[bytes, list[int]]) -> Iterator[tuple[int, int]]:
+        """(notice, place of its first word) wherever all its anchors stand as in its wording."""
+        for word, numbers in self.postings.items():
+            for number in numbers if word in places else ():
+                begins = None
+                for anchor, offset in self.anchors[number]:
+                    here = {at - offset for at in places.get(anchor, ())}
+                    begins = here if begins is None else begins & here
+                    if not begins:
+                        break
+                yield from ((number, begin) for begin in begins)
 
     def find(self, words: list[bytes]) -> list[tuple[Notice, int, float]]:
-        """(notice, first word of its key phrase, share of the wording found), by place."""
+        """(notice, first word of its key phrase, share of the wording found)."""
         if self.postings.keys().isdisjoint(words):
             return []
-        found = []
+        places = defaultdict(list)
         for at, word in enumerate(words):
-            for number, place in self.postings.get(word, ()):
-                notice, wording = self.notices[number]
-                key_start, key = self.keys[number]
-                first = at - place + key_start
-                if first < 0 or words[first:first + len(key)] != key:
-                    continue
-                begin = at - place
-                same = sum(0 <= begin + i < len(words) and words[begin + i] == w for i, w in enumerate(wording))
-                if same >= self.min_match * len(wording):
-                    found.append((notice, first, same / len(wording)))
+            if word in self.vocabulary:
+                places[word].append(at)
+        found = []
+        for number, begin in self.starts(places):
+            notice, wording = self.notices[number]
+            key_start, key = self.keys[number]
+            first = begin + key_start
+            if first < 0 or words[first:first + len(key)] != key:
+                continue
+            same = sum(0 <= begin + i < len(words) and words[begin + i] == w for i, w in enumerate(wording))
+            if same >= self.min_match * len(wording):
+                found.append((notice, first, same / len(wording)))
         return found
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from closeline.llm.license_scan import NOTICES, scan_licenses
+from closeline.llm.license_scan import NOTICES, scan_licenses, words_of
 
 BASE = {n.label: n.wording for n in NOTICES if n.base}
 TEXTS = [
@@ -10,9 +10,25 @@ TEXTS = [
     "Apache License, Version 2.0 CC BY-NC 4.0", "mit mit the mit license", "cc by nc by nc cc by ncé cc by nc",
     "This work is licensed under the GNU General Public License version 3.", "GNU lesser license", "x " * 40_000 + "CC-BY-NC",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this program",
+    *["(c) someone\n" + n.wording + " and more" for n in NOTICES],
+    *[" ".join(n.wording.split()[1:-1]) for n in NOTICES],
 ]
 
 
+def plain_labels(text):
+    """Labels of all notices, trying every place of the text."""
+    words = words_of((text or "").encode())
+    found = set()
+    for notice in NOTICES:
+        wording, key = words_of(notice.wording.encode()), words_of(notice.key.encode())
+        offset = next(i for i in range(len(wording)) if wording[i:i + len(key)] == key)
+        for at in range(len(words)):
+            same = sum(0 <= at - offset + i < len(words) and words[at - offset + i] == w for i, w in enumerate(wording))
+            if words[at:at + len(key)] == key and same >= 0.8 * len(wording):
+                found.add(notice.label)
+    return ",".join(sorted(found))
+
+
 def plain_scan(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     joined = " " + " ".join(words) + " "
@@ -30,6 +46,8 @@ def test_places_and_labels(spark):
         assert (row.n_words, row.n_base, row.base_labels) == (n, len(places), labels)
         assert (row.first_word, row.last_word) == ((places[0], places[-1]) if places else (None, None))
         assert set(labels.split(",")) - {""} <= set(row.labels.split(","))
+        if row.n_words < 1000:
+            assert row.labels == plain_labels(TEXTS[2 if row.doc_id is None else row.doc_id])
     found = {row.doc_id: row for row in result}
     assert found[7].labels == "gpl-3" and found[7].n_base == 0 and found[7].score == 1
     assert found[10].labels == "mit" and 0.8 <= found[10].score < 1
