@@ -1,6 +1,10 @@
 from __future__ import annotations
 
-from closeline.llm.url_filter import SITE_RULES, judge_urls
+import random
+import re
+from urllib.parse import unquote
+
+from closeline.llm.url_filter import SITE_RULES, judge_urls, read_terms
 
 
 def plain_site(url):
@@ -20,7 +24,8 @@ def plain_site(url):
 URLS = [
     None, "", "no scheme", "http://", "http://a.NET/x", "https://m.example.net/en/1#t", "http://example.net/en",
     "http://xexample.net/en/1", "http://example.com/de/5?x=/y", "http://notexample.com/de/", "http://x.org/fr/", "http://net",
-    "http://casino.example.com/en/", "http://casinos.example.com/", "http://a.com/free-win/", "http://a.com/free/free/",
+    "http://casino.example.com/en/", "http://casinosite.example.com/", "http://casino777.com/", "http://a.com/online%20casino", "http://a.com/c%61sino",
+    "http://a.com/3win/free", "http://a.com/" + "free" * 50_000 + "/win", "http://a.com/free-win/", "http://a.com/free/free/",
     "http://a.com?q=porn", "http://a.com/x\ny?z", "ftp://b://c/d", "http://É.ORG/fr/é",
 ]
 
@@ -37,12 +42,30 @@ def test_sites_rules_and_terms(spark):
             assert found[i].verdict == SITE_RULES[found[i].rule]
     verdicts = {URLS[i]: found[i].verdict for i in range(len(URLS))}
     assert verdicts["http://casino.example.com/en/"] == "block"
-    assert verdicts["http://casinos.example.com/"] == "allow"
+    assert verdicts["http://casinosite.example.com/"] == "allow"
+    assert verdicts["http://casino777.com/"] == verdicts["http://a.com/online%20casino"] == verdicts["http://a.com/c%61sino"] == "block"
+    assert verdicts["http://a.com/3win/free"] == "allow"
     assert verdicts["http://a.com/free-win/"] == "block"
     assert verdicts["http://a.com/free/free/"] == "allow"
     assert verdicts["http://a.com?q=porn"] == "block"
     assert verdicts[None] == "allow"
 
 
+def test_counts_equal_trying_every_place(spark):
+    rng = random.Random(4)
+    urls = ["".join(rng.choices(["win", "free", "bet", "s", "-", "/", "7", "%20", "%C3%A9", "W"], k=rng.randrange(12))) for _ in range(300)]
+    terms = ["win", "free", "bet", "bets", "freewin"]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for row in judge_urls(table, strict=terms[:2], soft=terms[2:]).collect():
+        text = unquote(urls[row.page_id]).lower()
+        held = [bool(re.search(rf"(?<![^\W_]){term}(?![^\W\d_])", text)) for term in terms]
+        assert (row.strict_hits, row.soft_hits) == (sum(held[:2]), sum(held[2:])), text
+
+
+def test_terms_file():
+    terms = read_terms()
+    assert "casino" in terms["strict"] and "free" in terms["soft"] and not set(terms["strict"]) & set(terms["soft"])
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
