@@ -4,12 +4,15 @@ An item with a budget of k errors is cut into k + 1 pieces. Wherever the item oc
 at most k errors, at least one piece is untouched. So an Aho-Corasick automaton looks for
 all pieces exactly, and only around its hits is the edit distance computed, by Myers'
 bit-parallel method. Short items count only where they stand unchanged as whole words.
+
+Many items may open or end alike. Pieces are then cut from the part that is an item's own, so
+that a common opening in a document doesn't call for a comparison with every such item.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import ahocorasick
@@ -29,6 +32,10 @@ MIN_CHARS = 20
 TELLING_CHARS = 40
 # Items that one scan of the documents looks for; more items take more scans.
 ITEMS_PER_SCAN = 20_000
+# Wording counts as common if more items than this share it.
+SHARED_BY = 16
+# Characters of the runs by which common wording is found, and the least length of a piece of an own part.
+RUN_CHARS = 8
 # Characters of scripts without spaces between words: Thai to Burmese, Khmer, Chinese and Japanese.
 _UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
@@ -79,15 +86,33 @@ def edit_distance_within(item: str, text: str) -> int:
     return least
 
 
+def own_parts(items: dict, error_rate: float) -> dict[str, tuple[int, int]]:
+    """For texts that open or end as many others do: where the part between lies, if it is
+    long enough to be cut into pieces."""
+    texts = [text for text in set(items.values()) if not is_short(text)]
+    runs = Counter(run for text in texts for run in {text[i:i + RUN_CHARS] for i in range(len(text) - RUN_CHARS + 1)})
+    common = {run for run, count in runs.items() if count > SHARED_BY}
+    parts = {}
+    for text in texts if common else ():
+        own = [i for i in range(len(text) - RUN_CHARS + 1) if text[i:i + RUN_CHARS] not in common]
+        if own and (own[0], own[-1] + RUN_CHARS) != (0, len(text)):
+            start, end = own[0], own[-1] + RUN_CHARS
+            if end - start >= RUN_CHARS * (int(error_rate * len(text)) + 1):
+                parts[text] = start, end
+    return parts
+
+
 class ItemFinder:
-    """Looks for items, given as {id: normal text}, in normal texts."""
+    """Looks for items, given as {id: normal text}, in normal texts. ``parts`` names the range of a
+    text to cut pieces from, if that is not all of it."""
 
-    def __init__(self, items: dict, error_rate: float):
+    def __init__(self, items: dict, error_rate: float, parts: dict[str, tuple[int, int]]):
         self.items = [(key, text, 0 if is_short(text) else int(error_rate * len(text))) for key, text in items.items()]
         self.short = [is_short(text) for text in items.values()]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
-            cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
+            begin, stop = parts.get(text, (0, len(text)))
+            cuts = [begin + (stop - begin) * i // (budget + 1) for i in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces[text[start:end]].append((number, end))
         self.automaton = ahocorasick.Automaton()
@@ -142,8 +167,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, item_id string, n_errors int"
     result = None
     for items in _items_by_scan(benchmark, items_per_scan):
-        def found(batches: Iterable[pa.RecordBatch], items: dict = items) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(items, error_rate)
+        parts = own_parts(items, error_rate)
+
+        def found(batches: Iterable[pa.RecordBatch], items: dict = items, parts: dict = parts) -> Iterator[pa.RecordBatch]:
+            finder = ItemFinder(items, error_rate, parts)
             for batch in slices(batches, "text"):
                 row, item, errors = [], [], []
                 for number, text in enumerate(batch.column("text").to_pylist()):
@@ -163,12 +190,16 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE,
                         items_per_scan: int = ITEMS_PER_SCAN) -> DataFrame:
-    """The documents, unchanged, that hold no benchmark item long enough to be telling."""
+    """The documents, unchanged, that hold no benchmark item long enough to be telling.
+
+    Documents with a null or empty text stay."""
     prepare(documents.sparkSession)
     kept = documents
     for items in _items_by_scan(benchmark, items_per_scan, is_telling):
-        def clean(batches: Iterable[pa.RecordBatch], items: dict = items) -> Iterator[pa.RecordBatch]:
-            finder = ItemFinder(items, error_rate)
+        parts = own_parts(items, error_rate)
+
+        def clean(batches: Iterable[pa.RecordBatch], items: dict = items, parts: dict = parts) -> Iterator[pa.RecordBatch]:
+            finder = ItemFinder(items, error_rate, parts)
             for batch in slices(batches, "text"):
                 yield batch.filter(pa.array([not finder.find(normal(text)) for text in batch.column("text").to_pylist()]))
 

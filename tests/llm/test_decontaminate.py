@@ -2,7 +2,14 @@ from __future__ import annotations
 
 import random
 
-from closeline.llm.decontaminate import edit_distance_within, find_items, normal, remove_contaminated
+from closeline.llm.decontaminate import (
+    ItemFinder,
+    edit_distance_within,
+    find_items,
+    normal,
+    own_parts,
+    remove_contaminated,
+)
 
 
 def plain_distance(item, text):
@@ -55,6 +62,25 @@ def test_finds_changed_items_as_brute_force_does(spark):
         assert sorted((str(r.doc_id) for r in kept.collect())) == sorted(str(d) for d, _ in docs if d not in bad)
 
 
+def test_items_that_open_and_end_alike():
+    rng = random.Random(8)
+    opening, ending = "which of the following statements is the best answer to this question: ", " choose only one of them."
+    items = {i: opening[:rng.randrange(60, 72)] + "".join(rng.choices("abcdefgh ", k=90)).strip() + ending for i in range(400)}
+    items = {key: normal(text) for key, text in items.items()}
+    parts = own_parts(items, 0.05)
+    finder = ItemFinder(items, 0.05, parts)
+    assert len(parts) == 400 and finder.find(opening * 20 + ending) == {}
+    # No piece of the wording they share is looked for.
+    assert not list(finder.automaton.iter(opening * 2 + ending))
+    for number in range(0, 400, 7):
+        text = list(items[number])
+        for _ in range(rng.randrange(0, 12)):
+            text[rng.randrange(len(text))] = rng.choice(["", "z", "zz"])
+        text = opening + "".join(text) + ending
+        errors = plain_distance(items[number], text)
+        assert finder.find(text) == ({number: errors} if errors <= int(0.05 * len(items[number])) else {})
+
+
 def test_items_without_spaces_and_short_items(spark):
     items = {1: "水在海平面的沸点是多少摄氏度，为什么？", 2: "น้ำเดือดที่อุณหภูมิกี่องศาเซลเซียส", 3: "Mount Everest", 4: "北京", 5: "international space station"}
     docs = {1: f"问题：{items[1]}答案", 2: f"ถาม{items[2]}ตอบ", 3: "On mount\nEverest.", 4: "我住在北京市", 5: "mount everests",
