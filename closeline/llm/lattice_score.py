@@ -18,7 +18,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closeline.llm.pieces import Vocabulary, default_model, read_vocabulary
@@ -28,6 +28,8 @@ from closeline.session import run_dir
 # Text that is scored at once, and words that a task counts before it passes them on.
 BLOCK_BYTES = 16 << 20
 COUNTED_WORDS = 400_000
+# Most blocks named in one row of a word. A common word has more rows than one.
+BLOCKS_PER_ROW = 4096
 # The vocabulary's weights count as much as so many pieces of the corpus.
 PRIOR_PIECES = 1_000.0
 
@@ -58,6 +60,18 @@ def _count_words(blocks: DataFrame) -> DataFrame:
     return blocks.select("block", "train", "text").repartition("block").mapInArrow(counted, "block int, word binary, n long")
 
 
+def _sum_words(counts: DataFrame) -> DataFrame:
+    """(word, n, blocks, first): each word's count over all blocks, and the blocks that use it.
+
+    ``first`` marks one row for each word.
+    """
+    part = F.floor(F.col("block") / BLOCKS_PER_ROW)
+    parts = counts.repartition("word").groupBy("word", part.alias("part")).agg(
+        F.sum("n").alias("n"), F.collect_set("block").alias("blocks"))
+    same = Window.partitionBy("word")
+    return parts.select("word", F.sum("n").over(same).alias("n"), "blocks", (F.min("part").over(same) == F.col("part")).alias("first"))
+
+
 def _corpus_weights(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
     """The vocabulary with its weights moved towards the pieces of the corpus's words.
 
@@ -74,7 +88,7 @@ def _corpus_weights(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["piece", "n"])
 
-    sums = words.where("n > 0").select("word").mapInArrow(counted, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    sums = words.where("first and n > 0").select("word").mapInArrow(counted, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     weights = PRIOR_PIECES * np.exp(vocabulary.log_scores)
     for row in sums.collect():
         weights[row.piece] += row.n
@@ -118,9 +132,9 @@ def score_texts(documents: DataFrame, train: Column, vocabulary: Vocabulary) ->
     blocks = -(-(size or 1) // BLOCK_BYTES)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     folder = run_dir(spark, "word-counts")
-    _count_words(rows).groupBy("word").agg(F.sum("n").alias("n"), F.collect_set("block").alias("blocks")).write.parquet(folder)
+    _sum_words(_count_words(rows)).write.parquet(folder)
     words = spark.read.parquet(folder)
-    total, distinct = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
+    total, distinct = words.where("first").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     total, distinct = (total or 0) + ends, distinct + (ends > 0)
     scores = _word_scores(words, _corpus_weights(words, vocabulary), total, distinct)
     end_score = float(np.log10(max(ends, 1) / (total + max(distinct, 1))))
