@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline.functions.text import file_name, ticker_from_path as ticker_of
+from closeline.operators import comovement as com
 from closeline.operators import market as mkt
 from closeline.operators import normalize as norm
 from closeline.operators import panel as pan
@@ -23,6 +24,7 @@ from closeline.operators import profile as prof
 from closeline.operators import records as rec
 from closeline.operators import reports as rep
 from closeline.operators import returns as ret
+from closeline.operators import risk
 from closeline.operators import selection as sel
 from closeline.operators.joins import checked_side
 from closeline.plans import jobs
@@ -454,6 +456,11 @@ def feed_returns(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_returns(latest)
 
 
+def bar_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each feed bar and when it was the known one, from the streamed bar table."""
+    return feed.bar_versions(feed.read_feed_bars(spark, _feed_run(spark, folder, "bar_versions")))
+
+
 def union_bar_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Bars from the dump files and from the feed, stacked by column name."""
     configure(spark)
@@ -549,3 +556,28 @@ def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     unique = feed.feed_unique_lines(read_quote_lines(spark, folder))
     classified = feed.classify_feed(unique, session_offset=EXCHANGE_OFFSET_MINUTES)
     return mkt.feed_lateness(classified.where(F.col("reason").isNull()), EXCHANGE_OFFSET_MINUTES)
+
+
+def risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker of the merged history, its volatility, bad days and deepest fall."""
+    return risk.risk_report(consolidated_panel(spark, folder))
+
+
+def factor_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the returns of the market, of momentum and of thin trading."""
+    return risk.factor_returns(monthly_bars(spark, folder))
+
+
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of selected tickers, how their daily returns correlate."""
+    return com.return_correlations(_selected_local_bars(spark, folder))
+
+
+def common_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The few return series that best explain how the selected tickers move together."""
+    return com.common_factors(_selected_local_bars(spark, folder))
+
+
+def duplicate_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of tickers of the merged history that hold the same security."""
+    return com.duplicate_histories(consolidated_panel(spark, folder))
