@@ -213,10 +213,16 @@ def group_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, perc
     distinct = named.join(first, ["set_a", "set_b"]).where("node = first").dropDuplicates(["node", "set_a", "set_b"]).drop("first")
     clusters = connected_components(_likely_links(distinct))
     members = distinct.join(clusters, "node").select("node", "text_key", "size", "component")
-    copies = named.join(first, ["set_a", "set_b"]).where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    found = connected_components(_exact_links(documents, members, words, percent).union(copies))
-    result = sketches.join(found.toDF("node", "component"), "node", "left")
-    component = F.coalesce("component", "node")
+    # Copies take the component of their set's first document. Only ids with several texts link sets.
+    several = named.groupBy("node").agg(F.min(F.struct("set_a", "set_b")).alias("low"), F.max(F.struct("set_a", "set_b")).alias("high"))
+    bridges = named.join(several.where("low <> high").select("node"), "node").join(first, ["set_a", "set_b"])
+    bridges = bridges.select(F.col("node").alias("a"), F.col("first").alias("b"))
+    found = connected_components(_exact_links(documents, members, words, percent).union(bridges))
+    sets = first.join(found.toDF("first", "component"), "first", "left")
+    sets = sets.select("set_a", "set_b", F.coalesce("component", "first").alias("component"))
+    result = sketches.join(sets, ["set_a", "set_b"], "left")
+    # Texts without a word have equal sets but no component, and neither has a row without an id.
+    component = F.when(F.col("node").isNotNull(), F.coalesce("component", "node"))
     return result.select(F.col("node").alias("doc_id"), F.col("size").alias("n_shingles"), component.alias("component_id"),
                          F.coalesce(F.col("node") == component, F.lit(True)).alias("kept"))
 

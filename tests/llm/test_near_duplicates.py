@@ -59,6 +59,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert near_duplicates.group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_that_share_an_id_link_their_groups(spark):
+    first, second = "a b c d e f g", "t u v w x y z"
+    rows = [(5, first), (5, second), (3, second), (4, first), (9, first), (2, "another text of a few words")]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(2, 2), (3, 3), (4, 3), (5, 3), (5, 3), (9, 3)]
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 40)] + [(50, 50)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
