@@ -16,7 +16,7 @@ from closeline.operators.panel import assemble_panel
 from closeline.schemas import BARS, MANIFEST, PAYLOADS, UNIVERSE
 from closeline.session import configure
 from closeline.sources import sinks
-from closeline.sources.files import read_dump
+from closeline.sources.files import list_files, read_dump
 from support import assert_same_rows, collect
 
 RECORDS = b'[{"tradeDate":1733337000000,"close":1.5}]'
@@ -51,6 +51,21 @@ def test_dump_folder_reads_every_file_including_empty_ones(spark, tmp_path):
     assert {m[1]: m[2] for m in manifest}["dl00/has_data/B.N0000.json"] == "empty_file"
 
 
+def test_listing_takes_folders_of_any_depth_and_no_hidden_names(spark, tmp_path):
+    names = ["top.json", "a/b c/d%20e/deep+.json", "a/empty.txt", "x=1/_y=2/z.json", "_temporary/0.json", "a/.hidden", "a/_SUCCESS"]
+    for size, name in enumerate(names):
+        path = tmp_path / "some files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"x" * size)
+    (tmp_path / "some files" / "no files").mkdir()
+    root = str(tmp_path / "some files")
+    found = {r.relative_path: r.filesize_bytes for r in list_files(spark, root).collect()}
+    assert found == {name: size for size, name in enumerate(names[:4])}
+    read = {r.relative_path: (r.filesize_bytes, r.modified_at is None) for r in read_dump(spark, root).collect()}
+    assert read == {name: (size, False) for name, size in found.items()}
+    assert list_files(spark, f"{root}/no files").isEmpty()
+
+
 def test_unreadable_file_becomes_an_error_row(spark, tmp_path):
     configure(spark)
     files = make_dump(str(tmp_path / "dump"))
