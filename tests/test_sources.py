@@ -13,10 +13,12 @@ import pytest
 from closeline.operators import profile as prof
 from closeline.plans import jobs
 from closeline.operators.panel import assemble_panel
+from closeline.operators.staging import spread
 from closeline.schemas import BARS, MANIFEST, PAYLOADS, UNIVERSE
 from closeline.session import configure
 from closeline.sources import sinks
 from closeline.sources.files import list_files, read_dump
+from pyspark.sql import functions as F
 from support import assert_same_rows, collect
 
 RECORDS = b'[{"tradeDate":1733337000000,"close":1.5}]'
@@ -174,3 +176,11 @@ def test_an_empty_run_keeps_the_earlier_panel(spark, tmp_path):
     assert spark.read.parquet(layout.panel).count() == 1
     report = spark.read.csv(f"{layout.reports}/rows_per_ticker.csv", header=True)
     assert collect(report) == [("A.N0000", "1")]
+
+
+def test_files_that_one_task_reads_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    # As many partitions as cores, but all rows in the first, as with a single row group.
+    files = spark.range(0, 100 * cores, 1, cores).where("id < 100").selectExpr("cast(id as string) as relative_path")
+    assert files.select(F.spark_partition_id()).distinct().count() == 1
+    assert spread(files).select(F.spark_partition_id()).distinct().count() >= cores
