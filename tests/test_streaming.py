@@ -97,6 +97,27 @@ def test_copies_are_dropped_and_latest_bars_merged_across_many_batches(spark, tm
     assert sorted(os.listdir(tmp_path / "latest_merged")) == ["through=5", "through=7"]
 
 
+def test_a_large_batch_is_dealt_over_more_tasks_than_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    start = dt.datetime(2025, 1, 1)
+    sent = [(i, "Y.N0000", start, '{"tradeDate":1733337000000,"close":%d}' % i) for i in range(40 * cores)]
+    spark.createDataFrame(sent, QUOTE_LINES).repartition(2 * cores).write.parquet(landing)
+    # Each file becomes a partition of its own, as the splits of a large table do.
+    settings = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "64k"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        feed.run_feed(spark, landing, out)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    written = [name for name in os.listdir(f"{out}/bars/batch_id=0") if name.endswith(".parquet")]
+    assert len(written) > 2 * cores
+    assert feed.read_feed_bars(spark, out).count() == len(sent)
+
+
 def test_incremental_ingest_restart(spark, tmp_path):
     configure(spark)
     source = data_dir("odd")
